@@ -75,7 +75,7 @@ def _mistyped_leaves(record: Column) -> Column:
     """Number of declared leaves of one record holding a value of the wrong JSON type."""
     total = F.lit(0)
     for path, dtype in RAW_LEAVES:
-        leaf = F.variant_get(record, "$." + path)
+        leaf = F.variant_get(record, "$." + path, "variant")
         ok = _ACCEPTED[type(dtype)](_kind(leaf))
         bad = leaf.isNotNull() & ~F.is_variant_null(leaf) & ~ok
         total = total + bad.cast("int")

@@ -61,3 +61,17 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
         df.write.mode("append").format(fmt).save(table)
     else:
         df.write.mode("append").format(fmt).saveAsTable(table)
+
+
+def ensure_table(spark: SparkSession, table: str, schema, location: str | None = None) -> None:
+    """Create an empty Parquet table with ``schema`` when it is missing.
+
+    For a path this appends an empty DataFrame, which creates the folder and
+    leaves any rows already there untouched.
+    """
+    if "/" in table or ":" in table:
+        spark.createDataFrame([], schema).write.mode("append").parquet(table)
+        return
+    ensure_namespace(spark, table, location)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, source="parquet", schema=schema)
