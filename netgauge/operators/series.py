@@ -135,17 +135,29 @@ def trend(windows: DataFrame, as_of=None, resample_width=None, rolling_width=Non
     return out
 
 
-def latest_n(series: DataFrame, n: int = 3, keys=(), time_col: str = "window_start") -> DataFrame:
+def latest_n(series: DataFrame, n: int = 3, keys=(), time_col: str = "window_start",
+             spread: int = 16) -> DataFrame:
     """The ``n`` rows with the latest times per series, or all if fewer.
 
-    Unkeyed this is a distributed top-k (``TakeOrderedAndProject``); keyed it
-    ranks rows within each series.
+    Unkeyed this is a distributed top-k (``TakeOrderedAndProject``).  Keyed,
+    ranking runs in two stages so a series holding a large share of the rows
+    is never sorted in one task: rows are first ranked within ``spread``
+    hash buckets of their time per series, only the top ``n`` of each bucket
+    survive, and those few are ranked per series.
     """
     keys = _keys(keys)
     if not keys:
         return series.orderBy(F.col(time_col).desc()).limit(n)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(time_col).desc()))
-    return series.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+    latest_first = F.col(time_col).desc()
+    bucket = F.pmod(F.xxhash64(F.col(time_col)), F.lit(max(spread, 1)))
+    staged = (
+        series.withColumn("_bucket", bucket)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(latest_first)))
+        .where(F.col("_rank") <= n)
+        .drop("_bucket")
+    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(latest_first))
+    return staged.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
 def latest_mean(series: DataFrame, n: int = 3, keys=(), time_col: str = "window_start") -> DataFrame:

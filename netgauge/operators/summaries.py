@@ -62,8 +62,13 @@ def summarize_by(curated: DataFrame, keys, download: str = "download_Mbytes",
 
 
 def weekday_names(spark: SparkSession) -> DataFrame:
-    """Seven rows: ``dayofweek`` (1 = Sunday), Spanish ``esp``, English ``eng``."""
-    return spark.createDataFrame(DAY_NAMES, _NAMES_SCHEMA)
+    """Seven rows: ``dayofweek`` (1 = Sunday), Spanish ``esp``, English ``eng``.
+
+    Built as a SQL ``VALUES`` relation, so it is planned as a local table.
+    """
+    values = ", ".join(f"({n}, '{esp}', '{eng}')" for n, esp, eng in DAY_NAMES)
+    names = spark.sql(f"SELECT * FROM VALUES {values} AS names(dayofweek, esp, eng)")
+    return names.select(*[names[f.name].cast(f.dataType).alias(f.name) for f in _NAMES_SCHEMA.fields])
 
 
 def with_day_names(summary: DataFrame, spark: SparkSession | None = None) -> DataFrame:
