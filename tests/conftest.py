@@ -58,3 +58,11 @@ def medium_dir() -> str:
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="netgauge-case-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path

@@ -92,3 +92,18 @@ def test_undeclared_fields_hand_cases(spark):
     assert got["download.latency"] == (3, 3)
     assert got["packetLoss"] == (2, 2)
     assert got["server.id"] == (1, 1)
+
+
+def test_audit_matches_plain_python_on_odd_landing_table(spark, odd_dir):
+    _check_audit(spark, load_table(spark, odd_dir, "landing_files"))
+
+
+def test_undeclared_fields_on_odd_landing_table(spark, odd_dir):
+    files = load_table(spark, odd_dir, "landing_files")
+    want_records = Counter()
+    for r in files.collect():
+        for rec in classify(r.body)[1]:
+            for p in undeclared_paths([rec]):
+                want_records[p] += 1
+    got = {r.field_path: r.records for r in audit.undeclared_fields(files).collect()}
+    assert got == dict(want_records)

@@ -47,3 +47,8 @@ CASES = [
 def test_job_matches_sql(spark, medium_dir, job, sql):
     n = assert_same_rows(job(spark, medium_dir), sql, medium_dir)
     assert n > 0
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)

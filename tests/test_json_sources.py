@@ -115,3 +115,19 @@ def test_export_keeps_all_null_rows_and_odd_text(spark, scratch_dir):
     export_json_lines(odd, target)
     back = read_export(spark, target)
     assert _bag(back) == _bag(odd)
+
+
+def test_odd_tables_parse_like_file_readers(spark, odd_dir, scratch_dir):
+    for name, parse, read in (("landing_files", parse_documents, read_documents_folder),
+                              ("replay_files", parse_json_lines, read_json_lines_folder)):
+        files = load_table(spark, odd_dir, name)
+        folder = os.path.join(scratch_dir, name)
+        _write(folder, {r.path.replace("/", "__"): r.body for r in files.collect()})
+        assert _bag(parse(files)) == _bag(read(spark, folder)), name
+
+
+def test_odd_export_round_trip(spark, odd_dir, scratch_dir):
+    raw = load_table(spark, odd_dir, "speed_tests")
+    target = os.path.join(scratch_dir, "export")
+    export_json_lines(raw, target)
+    assert _bag(read_export(spark, target)) == _bag(raw)

@@ -1,0 +1,36 @@
+"""The synthetic table is deterministic, in range, and curates like real data."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from netgauge.operators import curate
+from netgauge.schema import RAW_SCHEMA
+from netgauge.sources.synthetic import synthetic_measurements
+
+
+def test_same_rows_whatever_the_partitioning(spark):
+    a = synthetic_measurements(spark, 500, partitions=1).collect()
+    b = synthetic_measurements(spark, 500, partitions=7).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert synthetic_measurements(spark, 10).schema.simpleString() == RAW_SCHEMA.simpleString()
+
+
+def test_values_in_range(spark):
+    df = synthetic_measurements(spark, 2000)
+    r = df.agg(
+        F.min("download.bandwidth").alias("dmin"), F.max("download.bandwidth").alias("dmax"),
+        F.min("upload.elapsed").alias("umin"), F.max("upload.elapsed").alias("umax"),
+        F.avg(F.col("interface.isVpn").cast("int")).alias("vpn"),
+        F.countDistinct("result.id").alias("ids"),
+        F.min(F.col("ping.low") - F.col("ping.latency")).alias("low_gap"),
+    ).collect()[0]
+    assert 20 * 125_000 <= r.dmin and r.dmax < 350 * 125_000
+    assert 10_000 <= r.umin and r.umax < 15_000
+    assert 0.2 < r.vpn < 0.3
+    assert r.ids == 2000
+    assert r.low_gap >= -1.001
+    cur = curate(df)
+    assert cur.where(F.col("timestamp").isNull()).count() == 0
+    first = cur.orderBy("timestamp").first()
+    assert first.date == "2026-06-01" and first.time == "00:00:00"
