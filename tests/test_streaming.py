@@ -128,3 +128,37 @@ def test_bounded_state_later_batches_only_revise_known_windows(spark, medium_dir
     got = latest_revisions(spark, revisions).collect()
     assert got and {r.window_start for r in got} <= complete
     assert spark.read.parquet(revisions).select("batch_id").distinct().count() == 2
+
+
+# Made-up landed result documents for the catalog-table pipeline.
+LANDED = {
+    "n1/a.json": '{"isp": "Ex", "timestamp": "2024-01-07T12:00:00Z", "result": {"id": "a"},\n'
+                 ' "download": {"bytes": 100000000}, "upload": {"bytes": 10000000}}',
+    "n1/b.json": '[{"isp": "Ex", "timestamp": "2024-01-07T12:00:04Z", "result": {"id": "b"},'
+                 ' "download": {"bytes": 300000000}, "upload": {"bytes": 20000000}},'
+                 ' {"isp": "Ex", "timestamp": "not a time", "result": {"id": "c"}}]',
+    "n2/c.json": '{"isp": "Ex", "timestamp": ',
+    "n2/d.json": "",
+}
+
+
+def test_pipeline_on_catalog_tables(spark, scratch_dir):
+    from netgauge.streaming import start_pipeline
+
+    landing = f"{scratch_dir}/landing"
+    for name, body in LANDED.items():
+        os.makedirs(os.path.dirname(f"{landing}/{name}"), exist_ok=True)
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    ns = "pipeline_case_" + os.path.basename(scratch_dir).replace("-", "_")
+    tables = {k: f"{ns}.{k}_table" for k in ("raw", "curated", "recent", "weekday")}
+    drain(start_pipeline(spark, landing, tables, f"{scratch_dir}/cp", as_of="2024-01-07 12:30:00",
+                         namespace_location=f"{scratch_dir}/warehouse"))
+    for t in tables.values():
+        spark.catalog.refreshTable(t)
+    assert spark.read.table(tables["raw"]).count() == 4
+    weekday = {r.dayofweek: (r.count_of_test, r.eng) for r in spark.read.table(tables["weekday"]).collect()}
+    assert weekday == {1: (2, "Sunday"), None: (1, None)}
+    recent_rows = {r.window_start.isoformat(): r.avg_download_speed
+                   for r in spark.read.table(tables["recent"]).collect()}
+    assert recent_rows == {"2024-01-07T12:00:00": 200.0}
