@@ -41,34 +41,49 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def _first_char(text: Column) -> Column:
+    """First character after JSON white space: ``{`` opens an object, ``[`` an array."""
+    return F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
+
+
+def _line_object(line: Column) -> Column:
+    """The line's JSON object as a VARIANT, or NULL when the line is not exactly one object."""
+    return F.when(_first_char(line) == "{", _single_value(line))
+
+
 def classify_documents(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``status`` and ``_records`` (the document's JSON records as VARIANTs).
 
     status is ``empty`` (empty or white space only), ``object`` (one JSON
     object), ``array`` (one JSON array), ``lines`` (not one JSON value, but
-    each non-blank line is a JSON object) or ``malformed``.
+    each non-blank line is a JSON object) or ``malformed``.  Each document is
+    parsed once; its lines are parsed only when the whole text is not one
+    JSON value.
     """
     body = F.col(body_col)
-    value = _single_value(body)
-    kind = _kind(value)
+    parsed = files.withColumn("_blank", body.rlike(BLANK)).withColumn("_value", _single_value(body))
     lines = F.filter(F.split(body, LINE_END), lambda l: ~l.rlike(BLANK))
-    line_values = F.transform(lines, lambda l: _single_value(l))
-    all_objects = F.forall(line_values, lambda v: v.isNotNull() & _kind(v).startswith("OBJECT"))
+    with_lines = parsed.withColumn(
+        "_lines", F.when(F.col("_value").isNull() & ~F.col("_blank"), F.transform(lines, _line_object))
+    )
+    value, first = F.col("_value"), _first_char(body)
+    all_objects = (F.size("_lines") > 0) & F.forall("_lines", lambda v: v.isNotNull())
     status = (
-        F.when(body.rlike(BLANK), F.lit("empty"))
-        .when(value.isNotNull() & kind.startswith("OBJECT"), F.lit("object"))
-        .when(value.isNotNull() & kind.startswith("ARRAY"), F.lit("array"))
+        F.when(F.col("_blank"), F.lit("empty"))
+        .when(value.isNotNull() & (first == "{"), F.lit("object"))
+        .when(value.isNotNull() & (first == "["), F.lit("array"))
         .when(value.isNull() & all_objects, F.lit("lines"))
         .otherwise(F.lit("malformed"))
     )
     empty = F.array().cast(T.ArrayType(T.VariantType()))
+    classified = with_lines.withColumn("status", status)
     records = (
-        F.when(status == "object", F.array(value))
-        .when(status == "array", F.try_variant_get(value, "$", "array<variant>"))
-        .when(status == "lines", line_values)
+        F.when(F.col("status") == "object", F.array(value))
+        .when(F.col("status") == "array", F.try_variant_get(value, "$", "array<variant>"))
+        .when(F.col("status") == "lines", F.col("_lines"))
         .otherwise(empty)
     )
-    return files.withColumn("status", status).withColumn("_records", records)
+    return classified.withColumn("_records", records).drop("_blank", "_value", "_lines")
 
 
 def _mistyped_leaves(record: Column) -> Column:
@@ -118,6 +133,12 @@ def landing_file_audit(files: DataFrame, path_col: str = "path", body_col: str =
     )
 
 
+def _prefixer(prefix: str):
+    def add_prefix(name: Column) -> Column:
+        return F.concat(F.lit(prefix), name)
+    return add_prefix
+
+
 def undeclared_fields(files: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
     """Fields that landed records carry outside the declared schema.
 
@@ -125,28 +146,24 @@ def undeclared_fields(files: DataFrame, path_col: str = "path", body_col: str =
     each line of a JSON Lines document.  Paths are listed at the record's top
     level and one level into each declared struct; ``files`` counts files with
     the path in at least one record and ``records`` the records holding it.
+    Each record's undeclared paths are gathered into one array in a single
+    pass over the files.
     """
-    declared_top = set(RAW_COLUMNS)
-    declared_leaf = {p for p, _ in RAW_LEAVES}
+    declared = [*RAW_COLUMNS, *[p for p, _ in RAW_LEAVES]]
+    no_keys = F.array().cast("array<string>")
     recs = classify_documents(files, body_col).select(
         F.col(path_col).alias("_file"), F.posexplode("_records").alias("_rno", "_rec")
     )
-    recs = recs.withColumn("_json", F.to_json("_rec"))
-    top = recs.select(
-        "_file", "_rno", F.explode(F.array_distinct(F.json_object_keys("_json"))).alias("field_path")
-    ).where(~F.col("field_path").isin(*declared_top))
-    nested = []
+    record = F.col("_rec")
+
+    def keys(path: str) -> Column:
+        return F.coalesce(F.map_keys(F.try_variant_get(record, path, "map<string,variant>")), no_keys)
+
+    paths = [keys("$")]
     for struct_name in RAW_STRUCTS:
-        inner = F.json_object_keys(F.get_json_object("_json", f"$.{struct_name}"))
-        nested.append(
-            recs.select("_file", "_rno",
-                        F.explode(F.array_distinct(inner)).alias("_leaf"))
-            .select("_file", "_rno", F.concat(F.lit(struct_name + "."), F.col("_leaf")).alias("field_path"))
-            .where(~F.col("field_path").isin(*declared_leaf))
-        )
-    found = top
-    for part in nested:
-        found = found.unionByName(part)
+        paths.append(F.transform(keys(f"$.{struct_name}"), _prefixer(struct_name + ".")))
+    undeclared = F.array_distinct(F.filter(F.concat(*paths), lambda p: ~p.isin(*declared)))
+    found = recs.select("_file", F.explode(undeclared).alias("field_path"))
     per_file = found.groupBy("field_path", "_file").agg(F.count(F.lit(1)).alias("_n"))
     return per_file.groupBy("field_path").agg(
         F.count(F.lit(1)).cast("long").alias("files"),

@@ -13,19 +13,19 @@ from netgauge.operators import curate
 from netgauge.session import run_folder, use_utc
 from netgauge.sources.json_docs import parse_documents, parse_json_lines
 from netgauge.sources.sinks import append_table, export_json_lines as _export, read_export
-from netgauge.sources.tables import load_table
+from netgauge.sources.tables import load_table, spread
 
 
 def landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of every landed file, each read as one JSON document."""
     use_utc(spark)
-    return parse_documents(load_table(spark, tables_dir, "landing_files"))
+    return parse_documents(spread(load_table(spark, tables_dir, "landing_files")))
 
 
 def replay_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of every JSON Lines export file, one per line."""
     use_utc(spark)
-    return parse_json_lines(load_table(spark, tables_dir, "replay_files"))
+    return parse_json_lines(spread(load_table(spark, tables_dir, "replay_files")))
 
 
 def backfill_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

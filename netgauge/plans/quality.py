@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from netgauge.operators import audit
 from netgauge.plans.common import CURATED_SQL, raw_measurements
 from netgauge.session import use_utc
-from netgauge.sources.tables import load_table
+from netgauge.sources.tables import load_table, spread
 
 
 def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed file: shape, records versus rows ingested, mistyped
     leaves and the earliest file with the same body."""
     use_utc(spark)
-    return audit.landing_file_audit(load_table(spark, tables_dir, "landing_files"))
+    return audit.landing_file_audit(spread(load_table(spark, tables_dir, "landing_files")))
 
 
 def undeclared_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields carried by landed records outside the declared schema, with
     how many files and records hold each."""
     use_utc(spark)
-    return audit.undeclared_fields(load_table(spark, tables_dir, "landing_files"))
+    return audit.undeclared_fields(spread(load_table(spark, tables_dir, "landing_files")))
 
 
 def repeated_result_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

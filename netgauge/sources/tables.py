@@ -29,3 +29,17 @@ def scan_fresh(spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(table)
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table read as too few partitions before per-row heavy work.
+
+    A small table stored as one Parquet row group is read by one task; JSON
+    parsing of its rows would then run on one core.  When ``df`` has fewer
+    partitions than ``min_partitions`` (default: the cluster's parallelism)
+    it is repartitioned round-robin; a large input is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
