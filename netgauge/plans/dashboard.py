@@ -364,3 +364,35 @@ def trend_settings(windows: DataFrame, as_of=None, resample_widths: Sequence[str
 def trend_all_settings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The last-hour trend for all 30 resample and rolling settings in one job."""
     return trend_settings(recent_windows_batch(spark, tables_dir, as_of), as_of)
+
+
+def _setting_sql(resample_name: str, rolling_name: str) -> str:
+    """DuckDB rows of one (resample, rolling) setting over the ``w5`` windows."""
+    if is_none(resample_name):
+        bucketed = "SELECT window_start, d, u, c FROM w5"
+    else:
+        width = seconds(resample_name)
+        bucketed = f"""SELECT * FROM (
+      SELECT to_timestamp((epoch_us(window_start) // {width * 1_000_000}) * {width})::TIMESTAMP AS window_start,
+             avg(d) AS d, avg(u) AS u, sum(c)::BIGINT AS c
+      FROM w5 GROUP BY 1) WHERE d IS NOT NULL AND u IS NOT NULL"""
+    if is_none(rolling_name):
+        rolled = "SELECT window_start, d, u, c FROM b"
+    else:
+        back = seconds(rolling_name) * 1_000_000 - 1
+        rolled = f"""SELECT window_start, avg(d) OVER w AS d, avg(u) OVER w AS u, (sum(c) OVER w)::BIGINT AS c
+      FROM b WINDOW w AS (ORDER BY window_start
+                          RANGE BETWEEN INTERVAL {back} MICROSECOND PRECEDING AND CURRENT ROW)"""
+    return f"""SELECT '{resample_name}' AS resample, '{rolling_name}' AS rolling, window_start,
+         d AS avg_download_speed, u AS avg_upload_speed, c AS count_of_test
+  FROM (WITH b AS ({bucketed}) {rolled})"""
+
+
+# DuckDB: all 30 trend settings, one UNION ALL branch per setting.
+TREND_ALL_SETTINGS_SQL = CURATED_SQL + """,
+w5 AS (
+  SELECT to_timestamp((epoch_us("timestamp") // 5000000) * 5)::TIMESTAMP AS window_start,
+         avg(download_Mbytes) AS d, avg(upload_Mbytes) AS u, count(id)::BIGINT AS c
+  FROM curated WHERE "timestamp" >= TIMESTAMP '2026-06-29 00:00:00' - INTERVAL 60 MINUTE GROUP BY 1
+)
+""" + "\nUNION ALL\n".join(_setting_sql(r, w) for r in RESAMPLE_SETTINGS for w in ROLLING_SETTINGS)

@@ -26,6 +26,7 @@ from netgauge.plans.common import (
     DEFAULT_AS_OF,
     TRIPLE_SQL,
     curated_measurements,
+    raw_measurements,
 )
 
 
@@ -348,3 +349,27 @@ EXACT_DISTINCT_PROBES_BY_DAY_SQL = CURATED_SQL + (
     "SELECT date, count(DISTINCT mac_addr)::BIGINT AS exact_probes FROM curated "
     "WHERE date IS NOT NULL GROUP BY date"
 )
+
+
+def ping_quality_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ping quality per test server host: tests with ping statistics, mean
+    latency and jitter, lowest low and highest high (ms).
+
+    Rows without ping statistics are left out; hosts compare exactly.
+    """
+    raw = raw_measurements(spark, tables_dir).where(F.col("ping").isNotNull())
+    return raw.groupBy(F.col("server.host").alias("server_host")).agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.avg("ping.latency").alias("avg_latency_ms"),
+        F.avg("ping.jitter").alias("avg_jitter_ms"),
+        F.min("ping.low").alias("min_low_ms"),
+        F.max("ping.high").alias("max_high_ms"),
+    )
+
+
+PING_QUALITY_BY_SERVER_SQL = """
+SELECT "server".host AS server_host, count(*)::BIGINT AS tests,
+       avg(ping.latency) AS avg_latency_ms, avg(ping.jitter) AS avg_jitter_ms,
+       min(ping.low) AS min_low_ms, max(ping.high) AS max_high_ms
+FROM speed_tests WHERE ping IS NOT NULL GROUP BY 1
+"""

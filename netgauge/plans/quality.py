@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from netgauge.operators import audit
+from netgauge.operators import audit, curate
 from netgauge.plans.common import CURATED_SQL, raw_measurements
 from netgauge.session import use_utc
+from netgauge.sources.json_docs import parse_documents
 from netgauge.sources.tables import load_table, spread
 
 
@@ -47,3 +49,30 @@ UNPARSED_TIMESTAMPS_SQL = CURATED_SQL + """
 SELECT "timestamp" AS timestamp_text, count(*)::BIGINT AS rows
 FROM parsed WHERE ts IS NULL GROUP BY 1
 """
+
+
+def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_seconds: int = 60) -> DataFrame:
+    """How long results take to land, per landing node.
+
+    Every record of every landed file is read as ingestion reads it; its
+    delay is the file's landing time minus the record's event time.  Per node
+    (the folder under ``raw/`` in the file path): files, records, records
+    with an event time, mean and largest delay in seconds, and the records
+    that land later than ``watermark_seconds`` - the ones an event-time
+    watermark of that size would call late.
+    """
+    use_utc(spark)
+    files = spread(load_table(spark, tables_dir, "landing_files"))
+    rows = parse_documents(files, keep=["path", "modified"])
+    cur = curate(rows, {"path": "path", "modified": "modified"})
+    delay = F.unix_micros(F.col("modified").cast("timestamp")) - F.unix_micros("timestamp")
+    node = F.regexp_extract("path", r"^(?:.*/)?raw/([^/]+)/", 1)
+    timed = cur.select(node.alias("node"), "path", (delay / F.lit(1_000_000.0)).alias("delay_s"))
+    return timed.groupBy("node").agg(
+        F.countDistinct("path").alias("files"),
+        F.count(F.lit(1)).alias("records"),
+        F.count("delay_s").alias("timed_records"),
+        F.avg("delay_s").alias("avg_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count(F.when(F.col("delay_s") > F.lit(float(watermark_seconds)), True)).alias("late_records"),
+    )

@@ -107,3 +107,32 @@ def test_undeclared_fields_on_odd_landing_table(spark, odd_dir):
                 want_records[p] += 1
     got = {r.field_path: r.records for r in audit.undeclared_fields(files).collect()}
     assert got == dict(want_records)
+
+
+def test_landing_delay_by_node_matches_plain_python(spark, medium_dir):
+    import datetime as dt
+    import re
+
+    from netgauge.plans.quality import landing_delay_by_node
+    from netgauge.sources.json_docs import parse_documents
+    from netgauge.operators import curate
+
+    files = load_table(spark, medium_dir, "landing_files")
+    times = curate(parse_documents(files, keep=["path", "modified"]), {"path": "path", "modified": "modified"})
+    want = defaultdict(lambda: {"files": set(), "records": 0, "delays": []})
+    for r in times.collect():
+        node = re.match(r"^(?:.*/)?raw/([^/]+)/", r.path)
+        key = node.group(1) if node else ""
+        want[key]["files"].add(r.path)
+        want[key]["records"] += 1
+        if r.timestamp is not None:
+            modified = r.modified.replace(tzinfo=None) if r.modified.tzinfo else r.modified
+            want[key]["delays"].append((modified - r.timestamp) / dt.timedelta(seconds=1))
+    got = {r.node: r for r in landing_delay_by_node(spark, medium_dir).collect()}
+    assert set(got) == set(want)
+    for node, w in want.items():
+        g = got[node]
+        assert (g.files, g.records, g.timed_records) == (len(w["files"]), w["records"], len(w["delays"]))
+        assert g.late_records == sum(1 for d in w["delays"] if d > 60)
+        assert abs(g.max_delay_s - max(w["delays"])) < 1e-6
+        assert abs(g.avg_delay_s - sum(w["delays"]) / len(w["delays"])) < 1e-6

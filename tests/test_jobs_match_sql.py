@@ -38,6 +38,8 @@ CASES = [
     (dashboard.trend_by_isp, dashboard.TREND_BY_ISP_SQL),
     (dashboard.gauges_by_isp, dashboard.GAUGES_BY_ISP_SQL),
     (dashboard.gauges_by_probe, dashboard.GAUGES_BY_PROBE_SQL),
+    (dashboard.trend_all_settings, dashboard.TREND_ALL_SETTINGS_SQL),
+    (history.ping_quality_by_server, history.PING_QUALITY_BY_SERVER_SQL),
     (quality.repeated_result_ids, quality.REPEATED_RESULT_IDS_SQL),
     (quality.unparsed_timestamps, quality.UNPARSED_TIMESTAMPS_SQL),
 ]
