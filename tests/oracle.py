@@ -55,3 +55,19 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str) -> int:
     for g, w in zip(got, want):
         assert g == w, f"Spark {g} != SQL {w}"
     return len(got)
+
+
+def assert_frames_close(got_df, want_df) -> None:
+    """Two DataFrames hold the same rows; doubles equal to a relative 1e-9."""
+    def ordered(df):
+        rows = [tuple(r) for r in df.collect()]
+        return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r if not isinstance(x, float)))
+
+    got, want = ordered(got_df), ordered(want_df)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (g, w)
+            else:
+                assert a == b, (g, w)

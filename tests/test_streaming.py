@@ -19,13 +19,14 @@ from netgauge.streaming import (
     start_weekday_summary,
 )
 from tests.helpers import raw_rows
+from tests.oracle import assert_frames_close
 
 AS_OF = "2026-06-29 00:00:00"
 
 
 def _bag(df, cols=None):
     cols = cols or df.columns
-    return Counter(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.select(*cols).collect())
+    return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
 def test_stream_chain_equals_batch_over_many_batches(spark, medium_dir, scratch_dir):
@@ -55,8 +56,8 @@ def test_stream_chain_equals_batch_over_many_batches(spark, medium_dir, scratch_
     cur = curate(raw)
     assert _bag(spark.read.parquet(raw_t), RAW_COLUMNS) == _bag(raw, RAW_COLUMNS)
     assert _bag(spark.read.parquet(cur_t)) == _bag(cur)
-    assert _bag(spark.read.parquet(recent_t)) == _bag(tumbling_windows(recent(cur, AS_OF), "5s"))
-    assert _bag(spark.read.parquet(weekday_t)) == _bag(weekday_summary(cur))
+    assert_frames_close(spark.read.parquet(recent_t), tumbling_windows(recent(cur, AS_OF), "5s"))
+    assert_frames_close(spark.read.parquet(weekday_t), weekday_summary(cur))
 
 
 def test_restart_adds_no_duplicates(spark, small_dir, scratch_dir):
@@ -111,7 +112,7 @@ def test_bounded_state_equals_complete_for_one_batch(spark, medium_dir, scratch_
     query.stop()
     want = tumbling_windows(recent(spark.read.parquet(cur_t), AS_OF), "5s")
     got = latest_revisions(spark, revisions)
-    assert _bag(got) == _bag(want.select(*got.columns))
+    assert_frames_close(got, want.select(*got.columns))
 
 
 def test_bounded_state_later_batches_only_revise_known_windows(spark, medium_dir, scratch_dir):
