@@ -16,6 +16,7 @@ from netgauge.operators.series import (
     resample,
     rolling,
     trend,
+    trend_settings,
 )
 from netgauge.operators.summaries import (
     summarize_by,
@@ -35,6 +36,7 @@ __all__ = [
     "rolling",
     "summarize_by",
     "trend",
+    "trend_settings",
     "tumbling_windows",
     "weekday_names",
     "weekday_scores",

@@ -9,9 +9,8 @@ separately per provider or per probe.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netgauge.operators import (
@@ -25,16 +24,13 @@ from netgauge.operators import (
     weekday_summary as _weekday,
 )
 from netgauge.operators.durations import is_none, seconds
-from netgauge.operators.series import TRIPLE
+from netgauge.operators.series import RESAMPLE_SETTINGS, ROLLING_SETTINGS, trend_settings
 from netgauge.plans.common import CURATED_SQL, DEFAULT_AS_OF, raw_measurements
 from netgauge.plans.history import WEEKDAY_BY_ISP_SQL, WEEKDAY_SUMMARY_SQL
 from netgauge.sources.sinks import replace_table
 from netgauge.sources.tables import scan_fresh
 from netgauge.session import run_folder
 
-# The resample and rolling settings a dashboard offers ("raw" skips the step).
-RESAMPLE_SETTINGS = ["raw", "30s", "1min", "5min", "10min", "15min"]
-ROLLING_SETTINGS = ["raw", "1min", "2min", "5min", "10min"]
 
 
 def _as_of_datetime(as_of) -> _dt.datetime | None:
@@ -290,77 +286,6 @@ def gauges_by_probe(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 GAUGES_BY_PROBE_SQL = _keyed_gauges_sql("mac_addr")
 
 
-def trend_settings(windows: DataFrame, as_of=None, resample_widths: Sequence[str] = tuple(RESAMPLE_SETTINGS),
-                   rolling_widths: Sequence[str] = tuple(ROLLING_SETTINGS), keys=(),
-                   lookback: str = "60min", block: str = "1h") -> DataFrame:
-    """The trend for every (resample, rolling) pair of settings in one pass.
-
-    The recent windows are copied once per resample setting and resampled in
-    a single aggregation keyed by the setting; every rolling width is then a
-    window expression over the same partitioning (setting, keys, time
-    block), so all of them run in one window operator.  Output rows carry the
-    setting names in ``resample`` and ``rolling``.
-    """
-    keys = list(keys)
-    kept = recent(windows, as_of, lookback, time_col="window_start").select(
-        *keys, "window_start", *TRIPLE
-    )
-    r_rows = [(name, 0 if is_none(name) else seconds(name)) for name in resample_widths]
-    settings = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(s).alias("secs")) for n, s in r_rows])
-    copies = kept.withColumn("_r", F.explode(settings))
-    t_s = F.unix_micros("window_start")
-    bucket_us = F.when(F.col("_r.secs") == 0, t_s).otherwise(
-        F.floor(t_s / (F.col("_r.secs") * 1_000_000)) * (F.col("_r.secs") * 1_000_000)
-    )
-    resampled = (
-        copies.groupBy(F.col("_r.name").alias("resample"), *keys, bucket_us.alias("_t"))
-        .agg(
-            F.avg("avg_download_speed").alias("avg_download_speed"),
-            F.avg("avg_upload_speed").alias("avg_upload_speed"),
-            F.sum("count_of_test").alias("count_of_test"),
-            F.first(F.col("_r.secs")).alias("_secs"),
-        )
-        .where(
-            (F.col("_secs") == 0)
-            | (F.col("avg_download_speed").isNotNull() & F.col("avg_upload_speed").isNotNull())
-        )
-    )
-    widths = [(name, 0 if is_none(name) else seconds(name) * 1_000_000) for name in rolling_widths]
-    w_max = max([w for _, w in widths] + [1])
-    b_us = max(seconds(block) * 1_000_000, w_max)
-    blocked = (
-        resampled.withColumn("_own", F.floor(F.col("_t") / F.lit(b_us)))
-        .withColumn("_blk", F.explode(F.sequence(F.col("_own"),
-                                                  F.floor((F.col("_t") + F.lit(w_max - 1)) / F.lit(b_us)))))
-    )
-    base = Window.partitionBy("resample", *keys, "_blk").orderBy("_t")
-    rolled = []
-    for name, w_us in widths:
-        if w_us == 0:
-            rolled.append(F.struct(F.lit(name).alias("rolling"), F.col("avg_download_speed").alias("d"),
-                                   F.col("avg_upload_speed").alias("u"), F.col("count_of_test").alias("c")))
-        else:
-            frame = base.rangeBetween(-(w_us - 1), 0)
-            rolled.append(F.struct(F.lit(name).alias("rolling"),
-                                   F.avg("avg_download_speed").over(frame).alias("d"),
-                                   F.avg("avg_upload_speed").over(frame).alias("u"),
-                                   F.sum("count_of_test").over(frame).alias("c")))
-    out = (
-        blocked.select("resample", *keys, "_t", "_own", "_blk", F.array(*rolled).alias("_rows"))
-        .where(F.col("_own") == F.col("_blk"))
-        .select("resample", *keys, "_t", F.explode("_rows").alias("_x"))
-    )
-    return out.select(
-        "resample",
-        F.col("_x.rolling").alias("rolling"),
-        *keys,
-        F.timestamp_micros("_t").alias("window_start"),
-        F.col("_x.d").alias("avg_download_speed"),
-        F.col("_x.u").alias("avg_upload_speed"),
-        F.col("_x.c").alias("count_of_test"),
-    )
-
-
 def trend_all_settings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The last-hour trend for all 30 resample and rolling settings in one job."""
     return trend_settings(recent_windows_batch(spark, tables_dir, as_of), as_of)
