@@ -373,3 +373,55 @@ SELECT "server".host AS server_host, count(*)::BIGINT AS tests,
        min(ping.low) AS min_low_ms, max(ping.high) AS max_high_ms
 FROM speed_tests WHERE ping IS NOT NULL GROUP BY 1
 """
+
+
+def vpn_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per probe (MAC address): how often a test's external address differs
+    from the probe's usual one, and how that lines up with the VPN flag.
+
+    The usual address is the probe's most frequent non-NULL external
+    address (ties go to the smallest).  Counts are over tests with a non-NULL
+    external address: ``tests``, ``changed_tests`` (address differs from the
+    usual one), ``vpn_tests`` (flagged VPN) and ``changed_without_vpn``
+    (differs but not flagged), which points at VPN use the flag misses.
+    Address counts are aggregated per (probe, address) first, so the probe
+    holding a tenth of the rows reaches the shuffle pre-aggregated.
+    """
+    raw = raw_measurements(spark, tables_dir)
+    tests = raw.select(
+        F.col("interface.macAddr").alias("mac_addr"),
+        F.col("interface.externalIp").alias("ip"),
+        F.coalesce(F.col("interface.isVpn"), F.lit(False)).alias("vpn"),
+    ).where(F.col("ip").isNotNull())
+    per_ip = tests.groupBy("mac_addr", "ip").agg(F.count(F.lit(1)).alias("n"))
+    usual = per_ip.groupBy("mac_addr").agg(
+        F.min_by("ip", F.struct(-F.col("n"), F.col("ip"))).alias("usual_ip")
+    )
+    joined = tests.join(usual, tests["mac_addr"].eqNullSafe(usual["mac_addr"])).drop(usual["mac_addr"])
+    changed = F.col("ip") != F.col("usual_ip")
+    return joined.groupBy("mac_addr", "usual_ip").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count(F.when(changed, True)).alias("changed_tests"),
+        F.count(F.when(F.col("vpn"), True)).alias("vpn_tests"),
+        F.count(F.when(changed & ~F.col("vpn"), True)).alias("changed_without_vpn"),
+    )
+
+
+VPN_ADDRESS_CHANGES_SQL = """
+WITH t AS (
+  SELECT interface.macAddr AS mac_addr, interface.externalIp AS ip, coalesce(interface.isVpn, false) AS vpn
+  FROM speed_tests WHERE interface.externalIp IS NOT NULL
+),
+per_ip AS (SELECT mac_addr, ip, count(*) AS n FROM t GROUP BY ALL),
+usual AS (
+  SELECT mac_addr, ip AS usual_ip FROM (
+    SELECT *, row_number() OVER (PARTITION BY mac_addr ORDER BY n DESC, ip) AS rk FROM per_ip)
+  WHERE rk = 1
+)
+SELECT t.mac_addr, u.usual_ip, count(*)::BIGINT AS tests,
+       count(*) FILTER (WHERE t.ip <> u.usual_ip)::BIGINT AS changed_tests,
+       count(*) FILTER (WHERE t.vpn)::BIGINT AS vpn_tests,
+       count(*) FILTER (WHERE t.ip <> u.usual_ip AND NOT t.vpn)::BIGINT AS changed_without_vpn
+FROM t JOIN usual u ON t.mac_addr IS NOT DISTINCT FROM u.mac_addr
+GROUP BY 1, 2
+"""

@@ -40,6 +40,7 @@ CASES = [
     (dashboard.gauges_by_probe, dashboard.GAUGES_BY_PROBE_SQL),
     (dashboard.trend_all_settings, dashboard.TREND_ALL_SETTINGS_SQL),
     (history.ping_quality_by_server, history.PING_QUALITY_BY_SERVER_SQL),
+    (history.vpn_address_changes, history.VPN_ADDRESS_CHANGES_SQL),
     (quality.repeated_result_ids, quality.REPEATED_RESULT_IDS_SQL),
     (quality.unparsed_timestamps, quality.UNPARSED_TIMESTAMPS_SQL),
 ]
