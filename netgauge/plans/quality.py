@@ -51,6 +51,18 @@ FROM parsed WHERE ts IS NULL GROUP BY 1
 """
 
 
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed record: its node, file path and delay in seconds
+    from event time to landing (NULL without an event time)."""
+    use_utc(spark)
+    files = spread(load_table(spark, tables_dir, "landing_files"))
+    rows = parse_documents(files, keep=["path", "modified"])
+    cur = curate(rows, {"path": "path", "modified": "modified"})
+    delay = F.unix_micros(F.col("modified").cast("timestamp")) - F.unix_micros("timestamp")
+    node = F.regexp_extract("path", r"^(?:.*/)?raw/([^/]+)/", 1)
+    return cur.select(node.alias("node"), "path", (delay / F.lit(1_000_000.0)).alias("delay_s"))
+
+
 def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_seconds: int = 60) -> DataFrame:
     """How long results take to land, per landing node.
 
@@ -61,13 +73,7 @@ def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_second
     that land later than ``watermark_seconds`` - the ones an event-time
     watermark of that size would call late.
     """
-    use_utc(spark)
-    files = spread(load_table(spark, tables_dir, "landing_files"))
-    rows = parse_documents(files, keep=["path", "modified"])
-    cur = curate(rows, {"path": "path", "modified": "modified"})
-    delay = F.unix_micros(F.col("modified").cast("timestamp")) - F.unix_micros("timestamp")
-    node = F.regexp_extract("path", r"^(?:.*/)?raw/([^/]+)/", 1)
-    timed = cur.select(node.alias("node"), "path", (delay / F.lit(1_000_000.0)).alias("delay_s"))
+    timed = landing_delays(spark, tables_dir)
     return timed.groupBy("node").agg(
         F.countDistinct("path").alias("files"),
         F.count(F.lit(1)).alias("records"),
@@ -76,3 +82,17 @@ def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_second
         F.max("delay_s").alias("max_delay_s"),
         F.count(F.when(F.col("delay_s") > F.lit(float(watermark_seconds)), True)).alias("late_records"),
     )
+
+
+def landing_delay_percentiles_by_node(spark: SparkSession, tables_dir: str,
+                                      accuracy: int = 10_000) -> DataFrame:
+    """Estimated median and 99th percentile landing delay (seconds) per node.
+
+    Mergeable quantile sketches (rank error at most ``1 / accuracy`` of the
+    node's records); records without an event time are left out.
+    """
+    timed = landing_delays(spark, tables_dir).where(F.col("delay_s").isNotNull())
+    q = F.percentile_approx("delay_s", F.array(F.lit(0.5), F.lit(0.99)), accuracy)
+    return timed.groupBy("node").agg(q.alias("_q")).select(
+        "node", F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p99_delay_s")
+    )

@@ -136,3 +136,18 @@ def test_landing_delay_by_node_matches_plain_python(spark, medium_dir):
         assert g.late_records == sum(1 for d in w["delays"] if d > 60)
         assert abs(g.max_delay_s - max(w["delays"])) < 1e-6
         assert abs(g.avg_delay_s - sum(w["delays"]) / len(w["delays"])) < 1e-6
+
+
+def test_landing_delay_percentiles_within_rank_error(spark, medium_dir):
+    from netgauge.plans.quality import landing_delay_percentiles_by_node, landing_delays
+
+    delays = defaultdict(list)
+    for r in landing_delays(spark, medium_dir).where("delay_s IS NOT NULL").collect():
+        delays[r.node].append(r.delay_s)
+    got = {r.node: r for r in landing_delay_percentiles_by_node(spark, medium_dir).collect()}
+    assert set(got) == set(delays)
+    for node, values in delays.items():
+        for q, v in ((0.5, got[node].p50_delay_s), (0.99, got[node].p99_delay_s)):
+            n = len(values)
+            assert sum(1 for x in values if x <= v) >= (q - 0.01) * n
+            assert sum(1 for x in values if x < v) <= (q + 0.01) * n
