@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Shape of an accepted event-time text.
 ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,9 +25,13 @@ def event_time(text: Column | str) -> Column:
     """ISO-8601 text -> TIMESTAMP (an instant), NULL when the text is not valid.
 
     A text without an offset is read as UTC whatever the session zone is.
+    Once the text has the accepted shape, an offset is either a final ``Z``
+    or a sign six characters from the end, so plain string tests find it
+    without a second regular expression.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_EVENT_TIME), zoned.try_cast("timestamp"))
 
 

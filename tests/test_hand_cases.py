@@ -175,3 +175,18 @@ def test_count_is_of_ids(spark):
             (None, "2024-01-07T12:00:02Z", 5 * MB, 2 * MB)]
     w = tumbling_windows(curate(raw_rows(spark, rows)), "5s").collect()[0]
     assert (w.avg_download_speed, w.avg_upload_speed, w.count_of_test) == (3.0, 1.5, 2)
+
+
+def test_text_without_offset_is_utc_in_any_session_zone(spark):
+    from netgauge.functions import event_time
+
+    texts = [("2024-01-07 12:00:00",), ("2024-01-07T12:00:00Z",), ("2024-01-07T07:00:00-05:00",),
+             ("2024-01-07T12:00:00.5",)]
+    df = spark.createDataFrame(texts, "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        secs = [r.s for r in df.select(F.unix_micros(event_time("t")).alias("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    base = int(dt.datetime(2024, 1, 7, 12, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert secs == [base, base, base, base + 500_000]
