@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     pipe.add_argument("--landing", required=True)
     pipe.add_argument("--namespace", required=True)
     pipe.add_argument("--checkpoints", required=True)
-    pipe.add_argument("--as-of", default=None, help="fixed reference instant; default: now")
+    pipe.add_argument("--as-of", default=None, help="fixed reporting instant; default: now")
     pipe.add_argument("--delete-consumed", action="store_true")
     args = parser.parse_args(argv)
 

@@ -24,7 +24,7 @@ ROLLING_SETTINGS = ["raw", "1min", "2min", "5min", "10min"]
 
 
 def as_of_column(as_of: str | _dt.datetime | Column | None) -> Column:
-    """The reference instant: ``None`` means the current time.
+    """The reporting instant: ``None`` means the current time.
 
     Text is ISO-8601; text or a naive datetime without an offset means UTC.
     """

@@ -1,4 +1,4 @@
-"""Plain-Python reference for classifying landed JSON documents (for tests)."""
+"""Plain-Python version of landed-document classification, to test the Spark one against."""
 
 from __future__ import annotations
 
