@@ -163,3 +163,18 @@ def test_pipeline_on_catalog_tables(spark, scratch_dir):
     recent_rows = {r.window_start.isoformat(): r.avg_download_speed
                    for r in spark.read.table(tables["recent"]).collect()}
     assert recent_rows == {"2024-01-07T12:00:00": 200.0}
+
+
+def test_late_row_is_dropped_in_update_mode_past_the_watermark(spark, scratch_dir):
+    times = ["2024-01-01T00:00:01Z", "2024-01-01T00:10:00Z", "2024-01-01T00:20:00Z", "2024-01-01T00:00:02Z"]
+    revisions = f"{scratch_dir}/revisions"
+    query = None
+    for cur_t in _one_event_batches(spark, scratch_dir, times):
+        if query is None:
+            query = start_bounded_recent_windows(spark, cur_t, revisions, f"{scratch_dir}/cp",
+                                                 as_of="2023-12-31 23:00:00", lookback="1h",
+                                                 watermark="60 seconds", trigger=None)
+        query.processAllAvailable()
+    query.stop()
+    got = {r.window_start.isoformat(): r.count_of_test for r in latest_revisions(spark, revisions).collect()}
+    assert got == {"2024-01-01T00:00:00": 1, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
