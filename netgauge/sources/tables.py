@@ -39,7 +39,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions than ``min_partitions`` (default: the cluster's parallelism)
     it is repartitioned round-robin; a large input is left as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the partition count (Spark Connect) keep the input as is.
+        return df
+    return df.repartition(target) if current < target else df
