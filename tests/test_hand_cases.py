@@ -21,6 +21,7 @@ from netgauge.operators.series import recent
 from tests.helpers import raw_rows
 
 MB = 1_000_000
+# Six made-up measurements on Sunday 2024-01-07, chosen so each rule shows.
 SIX = [
     ("a", "2024-01-07T12:00:00Z", 100 * MB, 10 * MB),
     ("b", "2024-01-07T12:00:04Z", 300 * MB, 20 * MB),
@@ -106,6 +107,7 @@ def test_weekday_profile_and_scores(six):
     assert cells["upload"] == pytest.approx(0.92)
 
 
+# Made-up time texts around the part-of-day edges, with offsets and fractions.
 TIMES = [
     ("2024-01-07T04:59:59Z", "Night", 1),
     ("2024-01-07T21:00:00Z", "Night", 1),
