@@ -178,3 +178,31 @@ def test_late_row_is_dropped_in_update_mode_past_the_watermark(spark, scratch_di
     query.stop()
     got = {r.window_start.isoformat(): r.count_of_test for r in latest_revisions(spark, revisions).collect()}
     assert got == {"2024-01-01T00:00:00": 1, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
+
+
+def test_stop_mid_stream_and_restart_reads_each_file_once(spark, scratch_dir):
+    import time as _time
+
+    from netgauge.streaming import start_landing_ingest
+
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing, exist_ok=True)
+    # Made-up landed documents, one measurement each.
+    for i in range(20):
+        with open(f"{landing}/doc-{i:02d}.json", "w", encoding="utf-8") as fh:
+            fh.write('{"isp": "Ex", "result": {"id": "r%d"}, "timestamp": "2024-01-07T12:00:%02dZ"}' % (i, i))
+    raw_t = f"{scratch_dir}/raw"
+    ensure_table(spark, raw_t, RAW_SCHEMA)
+    cp = f"{scratch_dir}/cp"
+    query = start_landing_ingest(spark, landing, raw_t, cp, trigger={"processingTime": "1 second"},
+                                 max_files_per_trigger=3)
+    deadline = _time.time() + 60
+    while not [p for p in query.recentProgress if p.get("numInputRows")] and _time.time() < deadline:
+        _time.sleep(0.2)
+    query.stop()
+    first = spark.read.parquet(raw_t).count()
+    assert 0 < first < 20
+    drain([start_landing_ingest(spark, landing, raw_t, cp, trigger={"processingTime": "1 second"},
+                                max_files_per_trigger=3)])
+    ids = Counter(r.result.id for r in spark.read.parquet(raw_t).collect())
+    assert ids == Counter(f"r{i}" for i in range(20))
