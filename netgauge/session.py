@@ -27,7 +27,14 @@ def shared_root(spark: SparkSession) -> str:
     On a local session without that setting a temporary folder is created and
     registered as the checkpoint folder.  A cluster session must name one.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no context object; use the session setting.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+        return root.rstrip("/")
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
