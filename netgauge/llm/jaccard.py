@@ -5,7 +5,8 @@ similarity t can only exist if, with all shingles in one global order, both
 hold a common shingle among their first (1 - t) * n.  That must be true of
 *every* global order, so the join finds candidates by the prefixes of one
 order and keeps those whose prefixes meet in further orders too, before it
-counts any full intersection.
+counts any full intersection.  Before texts are fetched, pairs also pass a bound:
+shingle counts in a few cells say how many shingles two sets share at most.
 
 All orders put rare shingles first.  How often a shingle occurs is read from a
 table of counters of fixed size, summed over the whole corpus; an inexact count
@@ -32,6 +33,7 @@ from netgauge.llm.words import Block, blocks, mix, runs, words
 COUNTER_BITS = 21
 ORDERS = 3
 _SLICES = 64
+_SIGNATURE_CELLS = 128
 
 
 def shingle_sets(block: Block, k: int) -> list[np.ndarray]:
@@ -64,31 +66,37 @@ def _cells(own: np.ndarray) -> np.ndarray:
     return (own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def _signature(own: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of a few cells; None if one holds too many to store."""
+    counts = np.bincount((own & np.uint64(_SIGNATURE_CELLS - 1)).astype(np.int64), minlength=_SIGNATURE_CELLS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
 def _describe(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text its set's id and size; per task also its counts of shingles."""
+    """Per text its set's id, size and signature; per task also its counts of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, dtype=np.int32)
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, signatures = [], [], []
             for block in blocks(batch["text"]):
                 sets = shingle_sets(block, k)
                 sizes += map(len, sets)
                 ids += map(set_id, sets)
+                signatures += map(_signature, sets)
                 counts += np.bincount(_cells(np.concatenate(sets)), minlength=len(counts)).astype(np.int32)
-            none = pa.nulls(len(sizes))
             yield pa.record_batch([batch["row_key"], batch["id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                                   none.cast(pa.int32()), none.cast(pa.binary())], names=_DESCRIBED)
+                                   pa.array(signatures, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=_DESCRIBED)
         none = pa.nulls(_SLICES, pa.int64())
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
-        yield pa.record_batch([none, none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())],
+        yield pa.record_batch([none, none, none, none, pa.array(parts, pa.binary()), pa.array(range(_SLICES), pa.int32())],
                               names=_DESCRIBED)
 
     return run
 
 
-_DESCRIBED = ["row_key", "id", "n", "set_id", "slice", "counts"]
-_DESCRIBED_TYPE = "row_key long, id long, n long, set_id long, slice int, counts binary"
+_DESCRIBED = ["row_key", "id", "n", "set_id", "counts", "slice"]
+_DESCRIBED_TYPE = "row_key long, id long, n long, set_id long, counts binary, slice int"
 
 
 def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,16 +119,8 @@ def _probe_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _index_length(n: int, percent: int) -> int:
-    return n - -(-2 * percent * n // (100 + percent)) + 1
-
-
 def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
-    """(shingle, set_id, n, place, short) for each text's prefix in the first order.
-
-    ``short`` marks the places within which the smaller set of a linked pair
-    must hold the first shingle that the two share.
-    """
+    """(shingle, set_id, n, place) for the prefix in the first order of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies of a text within a task give their rows once
@@ -129,48 +129,80 @@ def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
                 sets = {set_id(s): s for s in shingle_sets(block, k) if len(s)}
                 sets = {i: s for i, s in sets.items() if i not in seen}
                 seen.update(sets)
-                ids, sets = np.array(list(sets), dtype=np.int64), list(sets.values())
-                size = np.array([len(s) for s in sets], dtype=np.int64)
-                length = np.array([_probe_length(n, percent) for n in size.tolist()], dtype=np.int64)
-                short = np.array([_index_length(n, percent) for n in size.tolist()], dtype=np.int64)
-                if not len(sets):
+                if not sets:
                     continue
-                first = np.concatenate([_ordered(s, widths, 0)[:m] for s, m in zip(sets, length.tolist())])
+                size = np.array([len(s) for s in sets.values()], dtype=np.int32)
+                length = np.array([_probe_length(n, percent) for n in size.tolist()], dtype=np.int64)
+                first = np.concatenate([_ordered(s, widths, 0)[:m] for s, m in zip(sets.values(), length.tolist())])
                 place = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
                 yield pa.record_batch([
-                    pa.array(first.view(np.int64)), pa.array(np.repeat(ids, length)),
-                    pa.array(np.repeat(size, length).astype(np.int32)), pa.array(place.astype(np.int32)),
-                    pa.array(place < np.repeat(short, length))], names=["shingle", "set_id", "n", "place", "short"])
+                    pa.array(first.view(np.int64)), pa.array(np.repeat(np.array(list(sets), dtype=np.int64), length)),
+                    pa.array(np.repeat(size, length)), pa.array(place.astype(np.int32))],
+                    names=["shingle", "set_id", "n", "place"])
 
     return run
 
 
-def _full_sets(k: int, percent: int, widths: np.ndarray) -> Callable:
-    """(set_id, n, own, p1, p2, ...): each text's set and its prefixes in the further orders."""
-    longs = pa.list_(pa.int64())
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the rows, sorted by shingle and set, of shingles that several sets hold.
+
+    Adds ``lead``, the first set under the shingle.  Of a shingle's rows only
+    the first is carried from one batch to the next.
+    """
+    carried, written = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([carried, batch] if carried else [batch]).combine_chunks()
+        shingle, owner = table["shingle"].to_numpy(), table["set_id"].to_numpy()
+        edge = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1], [True])))
+        several = owner[edge[:-1]] != owner[edge[1:] - 1]
+        length = np.diff(edge)
+        keep_row = np.repeat(several, length)
+        last = edge[-2]
+        if written:
+            keep_row[0] = False
+        written = bool(several[-1]) or (written and last == 0)
+        carried = table.slice(last, 1).to_batches()[0]
+        lead = np.repeat(owner[edge[:-1]], length)
+        yield from table.append_column("lead", pa.array(lead)).filter(pa.array(keep_row)).to_batches()
+
+
+def _may_link(percent: int) -> Callable:
+    """Drop pairs that even the best match of their cells leaves below the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
-                sets = shingle_sets(block, k)
-                columns = [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                           pa.array([s.view(np.int64) for s in sets], longs)]
-                for order in range(1, ORDERS):
-                    columns.append(pa.array([_ordered(s, widths, order)[:_probe_length(len(s), percent)].view(np.int64)
-                                             for s in sets], longs))
-                yield pa.record_batch(columns, names=["set_id", "n", "own", *(f"p{i}" for i in range(1, ORDERS))])
+            stay = []
+            for x, y, n in zip(batch["a_signature"], batch["b_signature"], batch["total"].to_pylist()):
+                if x.is_valid and y.is_valid:
+                    most = np.minimum(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                    stay.append((100 + percent) * int(most.sum(dtype=np.int64)) >= percent * n)
+                else:
+                    stay.append(True)
+            yield batch.select(["a", "b"]).filter(pa.array(stay, pa.bool_()))
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose prefixes meet in every order and whose sets are similar enough."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in sets.columns[1:]))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    for order in range(1, ORDERS):
-        both = both.where(F.arrays_overlap(f"a_p{order}", f"b_p{order}"))
-    shared = F.size(F.array_intersect("a_own", "b_own"))
-    return both.where((100 + percent) * shared >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+def _similar(k: int, percent: int, widths: np.ndarray) -> Callable:
+    """Keep pairs whose prefixes meet in every further order and whose sets are similar enough."""
+
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(column):
+            yield from shingle_sets(block, k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stay = []
+            for x, y in zip(sets_of(batch["a_text"]), sets_of(batch["b_text"])):
+                meet = all(len(np.intersect1d(*(_ordered(s, widths, order)[:_probe_length(len(s), percent)] for s in (x, y)),
+                                              assume_unique=True)) for order in range(1, ORDERS))
+                shared = len(np.intersect1d(x, y, assume_unique=True)) if meet else 0
+                stay.append(meet and (100 + percent) * shared >= percent * (len(x) + len(y)))
+            yield batch.select(["a", "b"]).filter(pa.array(stay, pa.bool_()))
+
+    return run
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -190,7 +222,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fingerprint and shingles by a 64-bit hash.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.withColumn("row_key", F.coalesce("id", F.xxhash64("text")))
+    texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
 
     described = keep(texts.mapInArrow(_describe(shingle_words), _DESCRIBED_TYPE))
     rows = described.where("slice is null").select("row_key", "id", "n", "set_id")
@@ -200,34 +232,45 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     by_slice = {r["slice"]: bytes(r["widths"]) for r in counted.collect()}
     widths = np.frombuffer(b"".join(by_slice[i] for i in sorted(by_slice)), dtype=np.uint8)
 
-    prefixes = texts.select("text").mapInArrow(
-        _prefixes(shingle_words, percent, widths), "shingle long, set_id long, n int, place int, short boolean")
-    # One exchange serves both the shingles that several sets hold and the rows under them.
-    prefixes = prefixes.repartition("shingle")
-    shared = prefixes.groupBy("shingle").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("other"),
-                                             F.max("short").alias("any_short"))
-    shared = shared.where("lead < other and any_short").select("shingle", "lead")
-    held = keep(prefixes.join(shared.hint("shuffle_hash"), "shingle").distinct())
-
-    led = keep(held.where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct())
-    needed = led.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    picked = rows.join(needed, "set_id").groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key")
-    arrays = ", ".join(f"p{i} array<long>" for i in range(1, ORDERS))
-    sets = keep(texts.join(picked, "row_key", "left_semi").select("text").mapInArrow(
-        _full_sets(shingle_words, percent, widths), f"set_id long, n long, own array<long>, {arrays}"))
-
-    groups = connected_components(_linked(led, sets, percent))
+    held = (texts.select("text").mapInArrow(_prefixes(shingle_words, percent, widths),
+                                            "shingle long, set_id long, n int, place int")
+            .repartition("shingle").sortWithinPartitions("shingle", "set_id")
+            .mapInArrow(_shared, "shingle long, set_id long, n int, place int, lead long"))
+    held = keep(held)
+
+    members = held.select("set_id").distinct()
+    known = keep(described.where("slice is null").join(members, "set_id").groupBy("set_id").agg(
+        F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("counts").alias("signature")))
+    member_texts = keep(texts.select("row_key", "text").join(known.select("row_key", "set_id"), "row_key")
+                        .select("set_id", "text"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+            for end in ("a", "b"):
+                pairs = pairs.join(table.select(*(F.col(c).alias(end if c == "set_id" else f"{end}_{c}")
+                                                  for c in table.columns)), end)
+            return pairs
+
+        signed = with_both(pairs, known.select("set_id", "n", "signature"))
+        likely = signed.select("a", "b", "a_signature", "b_signature", (F.col("a_n") + F.col("b_n")).alias("total"))
+        likely = keep(likely.mapInArrow(_may_link(percent), "a long, b long"))
+        return with_both(likely, member_texts).mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
+
+    groups = connected_components(linked(
+        held.where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()))
+
+    # What is left: sets under one shingle that are still in different groups.
     grouped = held.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "n", "place", "short", F.coalesce("component", "set_id").alias("component"))
-    open_ = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    grouped = keep(grouped.join(open_.where("x < y").select("shingle"), "shingle", "left_semi"))
-    a, b = grouped.where("short").alias("a"), grouped.alias("b")
-    most = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent) - 1e-6)
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                  & (F.col("a.n") <= F.col("b.n")) & (100 * F.col("a.n") >= percent * F.col("b.n"))
-                  & (F.col("a.n") - F.col("a.place") >= most) & (F.col("b.n") - F.col("b.place") >= most))
-    rest = rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
-    late = _linked(rest, sets, percent)
+        "shingle", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component"))
+    several = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    grouped = keep(grouped.join(several.select("shingle"), "shingle", "left_semi"))
+    a, b = grouped.alias("a"), grouped.alias("b")
+    # The first shingle that a linked pair shares leaves enough room behind it in both sets.
+    least = f"{percent} * (a.n + b.n) <= {100 + percent} * "
+    rest = a.join(b, F.expr(
+        f"a.shingle = b.shingle and a.component <> b.component and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)"
+        f" and {percent} * b.n <= 100 * a.n and {least} (a.n - a.place) and {least} (b.n - b.place)"))
+    late = linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
     whole = connected_components(late.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     labelled = rows.join(whole, F.col("set_id") == F.col("node"), "left").select(
