@@ -1,11 +1,11 @@
-"""Connected components of a large graph, as joins and aggregations."""
+"""Connected components of a large graph, and intermediate results kept in the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.session import shared_root
+from netgauge.session import run_folder, shared_root
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -17,6 +17,16 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a large intermediate result as Parquet in the shared folder and read it back.
+
+    Smaller on disk than a checkpoint, and each reader fetches only its columns.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the smallest node it reaches.
 

@@ -101,6 +101,26 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def byte_runs(data: np.ndarray, k: int) -> np.ndarray:
+    """The hash of the ``k`` bytes at each position that has as many behind it."""
+    n = len(data)
+    if n < k:
+        return np.zeros(0, dtype=np.uint64)
+    up, down = _POWERS.get(n)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up, out=total[1:])
+    return mix((total[k:] - total[:-k]) * down[:n - k + 1])
+
+
+def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte ranges start[i]:end[i] of ``data`` as an Arrow binary column."""
+    length = end - start
+    offsets = np.concatenate(([0], np.cumsum(length)))
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
+    return pa.Array.from_buffers(pa.binary(), len(length), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[place]))])
+
+
 @dataclass
 class Words:
     """The words of a block: byte range, hash, and the first word of each text."""
