@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.graph import connected_components, keep
+from netgauge.llm.graph import connected_components, keep, store
 from netgauge.llm.words import Block, blocks, mix, runs, words
 
-COUNTER_BITS = 21
+COUNTER_BITS = 23
 ORDERS = 3
 _SLICES = 64
 _SIGNATURE_CELLS = 128
@@ -104,7 +104,7 @@ def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         for part in batch["counts"]:
             total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.int32)
-    width = np.ceil(np.log2(total + 1)).astype(np.uint8)
+    width = np.round(4 * np.log2(total + 1)).astype(np.uint8)
     yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([width.tobytes()], pa.binary())],
                           names=["slice", "widths"])
 
@@ -120,7 +120,10 @@ def _probe_length(n: int, percent: int) -> int:
 
 
 def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
-    """(shingle, set_id, n, place) for the prefix in the first order of each text's set."""
+    """(shingle, set_id, spot) for the prefix in the first order of each text's set.
+
+    ``spot`` holds the size of the set in its upper half and the place in the lower.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies of a text within a task give their rows once
@@ -131,14 +134,13 @@ def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
                 seen.update(sets)
                 if not sets:
                     continue
-                size = np.array([len(s) for s in sets.values()], dtype=np.int32)
+                size = np.array([len(s) for s in sets.values()], dtype=np.int64)
                 length = np.array([_probe_length(n, percent) for n in size.tolist()], dtype=np.int64)
                 first = np.concatenate([_ordered(s, widths, 0)[:m] for s, m in zip(sets.values(), length.tolist())])
                 place = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
                 yield pa.record_batch([
                     pa.array(first.view(np.int64)), pa.array(np.repeat(np.array(list(sets), dtype=np.int64), length)),
-                    pa.array(np.repeat(size, length)), pa.array(place.astype(np.int32))],
-                    names=["shingle", "set_id", "n", "place"])
+                    pa.array(np.repeat(size, length) << 32 | place)], names=["shingle", "set_id", "spot"])
 
     return run
 
@@ -233,16 +235,16 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     widths = np.frombuffer(b"".join(by_slice[i] for i in sorted(by_slice)), dtype=np.uint8)
 
     held = (texts.select("text").mapInArrow(_prefixes(shingle_words, percent, widths),
-                                            "shingle long, set_id long, n int, place int")
+                                            "shingle long, set_id long, spot long")
             .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(_shared, "shingle long, set_id long, n int, place int, lead long"))
-    held = keep(held)
+            .mapInArrow(_shared, "shingle long, set_id long, spot long, lead long"))
+    held = store(held, "shared-shingles")
 
     members = held.select("set_id").distinct()
     known = keep(described.where("slice is null").join(members, "set_id").groupBy("set_id").agg(
         F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("counts").alias("signature")))
-    member_texts = keep(texts.select("row_key", "text").join(known.select("row_key", "set_id"), "row_key")
-                        .select("set_id", "text"))
+    member_texts = store(texts.select("row_key", "text").join(known.select("row_key", "set_id"), "row_key")
+                         .select("set_id", "text"), "texts-to-compare")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -261,7 +263,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # What is left: sets under one shingle that are still in different groups.
     grouped = held.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component"))
+        "shingle", "set_id", F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"),
+        F.coalesce("component", "set_id").alias("component"))
     several = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     grouped = keep(grouped.join(several.select("shingle"), "shingle", "left_semi"))
     a, b = grouped.alias("a"), grouped.alias("b")
