@@ -6,12 +6,13 @@ the corpus, so suffixes start only at anchors: of the ``_LEAD``-byte strings in
 a window of ``length`` bytes, the one with the smallest hash.  Equal windows
 choose equal anchors, so every repeated window is found through its anchor.
 
-1. Anchors whose leading bytes occur in a single document are left out.
-2. The others become suffixes with the windows that chose them.  Splitters
-   sampled by Spark deal them out by their leading bytes.
-3. Each bucket is sorted by eight bytes at a time, refining only what is still
+1. Copies of a whole text only wait for the end; the first of them stands in.
+2. Anchors whose leading bytes occur in a single document are left out.
+3. The others become suffixes with the windows that chose them.  Splitters
+   sampled from the corpus deal them out by their leading bytes.
+4. Each bucket is sorted by eight bytes at a time, refining only what is still
    tied (multikey quicksort), and equal windows keep their first document.
-4. Leading bytes shared by very many documents may span several buckets.  What
+5. Leading bytes shared by very many documents span several buckets.  What
    each bucket keeps under the leads at its edges is compared once more.
 """
 
@@ -24,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.graph import store
 from netgauge.llm.words import Block, blocks, byte_runs, gather
 
 _LEAD = 20
 _PIECE = 100_000
 _LAST = (1 << 63) - 1
-_SUFFIX = "lead long, next long, rank long, row_key long, start int, skip int, segment binary"
-_FOUND = "lead long, next long, rank long, row_key long, start int, skip int, segment binary, end int"
+_SAMPLED = 64
+_BUCKETS = 512
+_SUFFIX = "bucket int, rank long, row_key long, start int, skip int, segment binary"
+_FOUND = "place long, rank long, row_key long, start int, skip int, segment binary, end int"
 
 
 def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,24 +75,42 @@ def _anchor_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = batch["row_key"].to_numpy()
-            rank = batch["rank"].to_numpy()
             for block in blocks(batch["text"]):
                 place, _, _, value = anchors(block, length)
-                row = _owner(block, place) + block.first
-                yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(rank[row]), pa.array(key[row])],
-                                      names=["anchor", "rank", "row_key"])
+                yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(key[_owner(block, place) + block.first])],
+                                      names=["anchor", "row_key"])
 
     return run
 
 
+def _lead_rows(length: int):
+    """The leading eight bytes of every anchor, as a signed number that sorts as they do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                place = anchors(block, length)[0]
+                yield pa.record_batch([pa.array(_signed(_words_at(np.ascontiguousarray(block.data), place)))], names=["lead"])
+
+    return run
+
+
+def _signed(value: np.ndarray) -> np.ndarray:
+    return (value ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def _words_at(data: np.ndarray, place: np.ndarray) -> np.ndarray:
     """The eight bytes at each place as one number that sorts as they do."""
     every = np.ndarray((len(data) - 7,), dtype=">u8", buffer=data, strides=(1,))
     return every[place].astype(np.uint64)
 
 
-def _suffix_rows(length: int):
-    """Suffixes at the anchors listed in ``shared``, with the windows around them."""
+def _suffix_rows(length: int, splitters: np.ndarray):
+    """Suffixes at the anchors listed in ``shared``, with the windows around them.
+
+    A lead that is a splitter several times over is so frequent that it gets all
+    the buckets between; its suffixes are spread over them by document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +122,15 @@ def _suffix_rows(length: int):
                 place, first, last = place[own], first[own], last[own]
                 row = _owner(block, place)
                 data = np.ascontiguousarray(block.data)
+                lead = _signed(_words_at(data, place))
+                low, high = np.searchsorted(splitters, lead, "left"), np.searchsorted(splitters, lead, "right")
+                owner = key[row + block.first]
+                bucket = low + (owner & 0xFFFFFF) % (np.maximum(high - low, 1))
                 yield pa.record_batch([
-                    pa.array(_words_at(data, place).view(np.int64)), pa.array(_words_at(data, place + 8).view(np.int64)),
-                    pa.array(rank[row + block.first]), pa.array(key[row + block.first]),
+                    pa.array(bucket.astype(np.int32)), pa.array(rank[row + block.first]), pa.array(owner),
                     pa.array((first - block.offsets[row]).astype(np.int32)), pa.array((place - first).astype(np.int32)),
                     gather(data, first, last + length)],
-                    names=["lead", "next", "rank", "row_key", "start", "skip", "segment"])
+                    names=["bucket", "rank", "row_key", "start", "skip", "segment"])
 
     return run
 
@@ -151,8 +174,8 @@ def _repeats(piece: pa.Table, length: int, edges: bool) -> pa.Table:
     """The byte ranges of a sorted piece that an earlier document holds too.
 
     With ``edges``, also the suffixes kept under the first and the last lead.
+    ``place`` says where a row is needed next: the text to cut, or the lead.
     """
-    lead, after = piece["lead"].to_numpy(), piece["next"].to_numpy()
     rank, skip = piece["rank"].to_numpy(), piece["skip"].to_numpy()
     start = piece["start"].to_numpy()
     segment = piece["segment"].combine_chunks()
@@ -160,18 +183,22 @@ def _repeats(piece: pa.Table, length: int, edges: bool) -> pa.Table:
     # Zeros behind the last segment, so that eight bytes can be read at any place in it.
     data = np.concatenate((np.frombuffer(segment.buffers()[2], np.uint8)[:offsets[-1]], np.zeros(8, np.uint8)))
     size = np.diff(offsets)
+    lead, after = (_words_at(data, offsets[:-1] + skip + at) for at in (0, 8))
+
+    bucket = piece["bucket"].to_numpy() if edges else np.zeros(len(lead), dtype=np.int32)
 
     def whole():
         yield lead
         yield after
-        yield skip * (2 * length) + size
+        yield (skip * (2 * length) + size) * _BUCKETS + bucket
         for at in range(0, int(size.max()), 8):
             # Segments of equal size end at the same place; the last word overlaps the one before.
             yield _words_at(data, offsets[:-1] + np.clip(size - 8, 0, at))
 
     covered = _later(rank, *multikey_sort(whole()))
     kept = np.flatnonzero(~covered)
-    group = np.cumsum(np.concatenate(([False], (lead[1:] != lead[:-1]) | (after[1:] != after[:-1]))))
+    turn = bucket[1:] != bucket[:-1]
+    group = np.cumsum(np.concatenate(([False], turn | (lead[1:] != lead[:-1]) | (after[1:] != after[:-1]))))
     alone = np.bincount(group[kept], minlength=group[-1] + 1) < 2
     several = kept[~alone[group[kept]]]
 
@@ -194,13 +221,19 @@ def _repeats(piece: pa.Table, length: int, edges: bool) -> pa.Table:
     rows = np.concatenate((whole_rows, owner[first]))
     begin = np.concatenate((start[whole_rows], start[owner[first]] + inner[first]))
     end = np.concatenate((start[whole_rows] + size[whole_rows], start[owner[last]] + inner[last] + length))
-    found = piece.select(["lead", "next", "rank", "row_key"]).take(pa.array(rows))
-    found = found.append_column("start", pa.array(begin.astype(np.int32))).append_column("skip", pa.nulls(len(rows), pa.int32()))
-    found = found.append_column("segment", pa.nulls(len(rows), pa.binary())).append_column("end", pa.array(end.astype(np.int32)))
+    none = pa.nulls(len(rows))
+    owner_key = piece["row_key"].take(pa.array(rows)).combine_chunks()
+    names = ["place", "rank", "row_key", "start", "skip", "segment", "end"]
+    found = pa.table([owner_key, none.cast(pa.int64()), owner_key, pa.array(begin.astype(np.int32)), none.cast(pa.int32()),
+                      none.cast(pa.binary()), pa.array(end.astype(np.int32))], names=names)
     if edges:
-        outer = kept[(group[kept] == 0) | (group[kept] == group[-1])]
-        rest = piece.take(pa.array(outer))
-        found = pa.concat_tables([found, rest.append_column("end", pa.nulls(len(outer), pa.int32()))])
+        at_edge = np.zeros(group[-1] + 1, dtype=bool)
+        at_edge[[0, -1]] = True
+        at_edge[group[:-1][turn]] = at_edge[group[1:][turn]] = True
+        outer = kept[at_edge[group[kept]]]
+        rest = piece.select(names[1:-1]).take(pa.array(outer))
+        rest = rest.add_column(0, "place", pa.array(lead[outer].view(np.int64))).append_column("end", pa.nulls(len(outer), pa.int32()))
+        found = pa.concat_tables([found, rest])
     return found
 
 
@@ -221,9 +254,16 @@ def _sorted_bucket(length: int):
     return run
 
 
+def _leads(piece: pa.Table) -> Iterator[np.ndarray]:
+    for at in (0, 8):
+        yield np.array([int.from_bytes(s.as_buffer()[k + at:k + at + 8].to_pybytes(), "big")
+                        for s, k in zip(piece["segment"], piece["skip"].to_pylist())], dtype=np.uint64)
+
+
 def _edge_group(length: int):
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pa.Table.from_batches(list(batches)).drop_columns(["end"])
+        piece = pa.Table.from_batches(list(batches))
+        piece = piece.take(pa.array(multikey_sort(_leads(piece))[0]))
         yield from _repeats(piece, length, False).select(["row_key", "start", "end"]).to_batches()
 
     return run
@@ -235,7 +275,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, spans = [], []
         for text, ranges in zip(batch["text"], batch["ranges"]):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            if not ranges.is_valid:
+            if not len(ranges.values):
                 kept.append(data)
                 spans.append([])
                 continue
@@ -271,24 +311,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not 28 <= length <= 200:
         raise ValueError("length must be from 28 to 200")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.select("id", F.coalesce("id", F.lit(_LAST)).alias("rank"), F.xxhash64("id", "text").alias("row_key"), "text")
-    texts = texts.repartition("row_key")
+    texts = texts.withColumn("row_key", F.xxhash64("id", "text"))
+    rank = F.coalesce("id", F.lit(_LAST)).alias("rank")
+
+    digests = texts.select(rank, "row_key", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = digests.join(firsts, "digest").where("rank > first").groupBy("row_key").agg(F.max("size").alias("copied"))
 
-    every = texts.select("rank", "row_key", "text").mapInArrow(_anchor_rows(length), "anchor long, rank long, row_key long")
-    every = every.repartition("anchor")
-    shared = every.groupBy("anchor").agg(F.min("rank").alias("x"), F.max("rank").alias("y")).where("x < y").select("anchor")
+    splitters = np.array(texts.where(F.pmod("row_key", F.lit(_SAMPLED)) == 0).select("text").mapInArrow(
+        _lead_rows(length), "lead long").agg(
+            F.percentile_approx("lead", [i / _BUCKETS for i in range(1, _BUCKETS)], 10000)).first()[0] or [], dtype=np.int64)
+
+    # One exchange of the texts serves the anchors, the suffixes and the cut.
+    texts = texts.repartition("row_key")
+    originals = texts.join(copies.select("row_key"), "row_key", "left_anti").select("id", "row_key", "text")
+    every = originals.mapInArrow(_anchor_rows(length), "anchor long, row_key long").repartition("anchor")
+    shared = every.groupBy("anchor").agg(F.min("row_key").alias("x"), F.max("row_key").alias("y")).where("x < y").select("anchor")
     shared = every.join(shared.hint("shuffle_hash"), "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("shared"))
-    suffixes = texts.join(shared, "row_key").select("rank", "row_key", "text", "shared").mapInArrow(_suffix_rows(length), _SUFFIX)
-    found = (suffixes.repartitionByRange("lead", "next", "rank").sortWithinPartitions("lead", "next", "rank")
-             .mapInArrow(_sorted_bucket(length), _FOUND))
-    found = store(found, "repeats")
-
-    edges = found.where("segment is not null").groupBy("lead", "next").applyInArrow(
-        _edge_group(length), "row_key long, start int, end int")
-    ranges = found.where("segment is null").select("row_key", "start", "end").union(edges)
-    ranges = ranges.groupBy("row_key").agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) + end")).alias("ranges"))
-    cut = texts.join(ranges, "row_key", "left").select("id", "text", "ranges").mapInArrow(
-        _cut, "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>")
+    suffixes = originals.join(shared, "row_key").select(rank, "row_key", "text", "shared").mapInArrow(
+        _suffix_rows(length, splitters), _SUFFIX)
+
+    sorted_ = suffixes.repartition("bucket").withColumn("lead", F.expr("substring(segment, skip + 1, 16)"))
+    sorted_ = sorted_.sortWithinPartitions("bucket", "lead").select("bucket", "rank", "row_key", "start", "skip", "segment")
+    found = sorted_.mapInArrow(_sorted_bucket(length), _FOUND).repartition("place")
+    packed = F.collect_set(F.expr("shiftleft(bigint(start), 32) + end"))
+    inner = found.where("segment is null and row_key is not null and rank is null and skip is null").groupBy("place").agg(
+        packed.alias("inner")).withColumnRenamed("place", "row_key")
+    outer = found.where("segment is not null").groupBy("place").applyInArrow(
+        _edge_group(length), "row_key long, start int, end int").groupBy("row_key").agg(packed.alias("outer"))
+
+    none = F.array().cast("array<long>")
+    whole = F.when(F.col("copied") >= length, F.array(F.col("copied").cast("long"))).otherwise(none)
+    ranges = F.concat(F.coalesce("inner", none), F.coalesce("outer", none), whole)
+    cut = (texts.join(inner, "row_key", "left").join(outer, "row_key", "left").join(copies, "row_key", "left")
+           .select("id", "text", ranges.alias("ranges")).mapInArrow(
+               _cut, "id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>"))
     return cut.withColumnRenamed("id", id_col)
 
 
