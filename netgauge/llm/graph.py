@@ -36,21 +36,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014): each
     moves edges closer to the smallest node of their component, until every
-    node points at it.  The minimum per node is a pre-aggregated groupBy, so a
-    node with very many edges costs no more than its share.
+    node points at it.  Each step deals the edges out once; what its aggregation
+    and its join need then lies together.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = keep(edges.where("a > b").distinct())
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     before = None
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        both = edges.union(turned).repartition("a").distinct()
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        large = large.repartition("a").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = keep(small.union(least).distinct())
+        edges = keep(large.join(least, "a").select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"),
+                                                   F.col("m").alias("b")))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+            ends = F.explode(F.array("a", "b")).alias("node")
+            return edges.select(ends, F.col("b").alias("component")).distinct()
         before = state

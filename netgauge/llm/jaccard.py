@@ -13,14 +13,15 @@ table of counters of fixed size, summed over the whole corpus; an inexact count
 can make a prefix less selective but never loses a pair.
 
 Groups of many near-copies do not become all pairs of them.  The documents
-under one shingle are first compared with a single one of them; only documents
-that this leaves in different groups are compared with each other.
+under one shingle are first compared with a single one of them, then those that
+are still apart with another one.  Only what remains is compared in all pairs.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from netgauge.llm.words import Block, blocks, mix, runs, words
 
 COUNTER_BITS = 23
 ORDERS = 3
+LEADERS = 3
 _SLICES = 64
 _SIGNATURE_CELLS = 128
 
@@ -148,8 +150,7 @@ def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows, sorted by shingle and set, of shingles that several sets hold.
 
-    Adds ``lead``, the first set under the shingle.  Of a shingle's rows only
-    the first is carried from one batch to the next.
+    Of a shingle's rows only the first is carried from one batch to the next.
     """
     carried, written = None, False
     for batch in batches:
@@ -166,8 +167,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keep_row[0] = False
         written = bool(several[-1]) or (written and last == 0)
         carried = table.slice(last, 1).to_batches()[0]
-        lead = np.repeat(owner[edge[:-1]], length)
-        yield from table.append_column("lead", pa.array(lead)).filter(pa.array(keep_row)).to_batches()
+        yield from table.filter(pa.array(keep_row)).to_batches()
 
 
 def _may_link(percent: int) -> Callable:
@@ -237,7 +237,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     held = (texts.select("text").mapInArrow(_prefixes(shingle_words, percent, widths),
                                             "shingle long, set_id long, spot long")
             .repartition("shingle").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(_shared, "shingle long, set_id long, spot long, lead long"))
+            .mapInArrow(_shared, "shingle long, set_id long, spot long"))
     held = store(held, "shared-shingles")
 
     members = held.select("set_id").distinct()
@@ -258,23 +258,30 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         likely = keep(likely.mapInArrow(_may_link(percent), "a long, b long"))
         return with_both(likely, member_texts).mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
 
-    groups = connected_components(linked(
-        held.where("set_id <> lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b")).distinct()))
-
-    # What is left: sets under one shingle that are still in different groups.
-    grouped = held.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"),
-        F.coalesce("component", "set_id").alias("component"))
-    several = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    grouped = keep(grouped.join(several.select("shingle"), "shingle", "left_semi"))
+    # Equal labels mean that links join two sets; different ones are still open.
+    labels, links = known.select("set_id", F.col("set_id").alias("label")), []
+    for turn in range(LEADERS):
+        open_ = held.join(labels, "set_id").repartition("shingle")
+        lead = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label"))
+        leads = open_.groupBy("shingle").agg(lead.alias("lead"), F.min("label").alias("x"), F.max("label").alias("y"))
+        led = open_.join(leads.where("x < y"), "shingle").where("label <> lead.label")
+        found = keep(linked(led.select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct()))
+        links.append(found)
+        moved = found.join(labels, F.col("a") == F.col("set_id")).groupBy("b").agg(F.min("label").alias("moved"))
+        labels = keep(labels.join(moved, F.col("set_id") == F.col("b"), "left").select(
+            "set_id", F.coalesce("moved", "label").alias("label")))
+
+    # What is left: sets under one shingle whose labels still differ.
+    grouped = held.join(labels, "set_id").select(
+        "shingle", "set_id", F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"), "label")
     a, b = grouped.alias("a"), grouped.alias("b")
     # The first shingle that a linked pair shares leaves enough room behind it in both sets.
     least = f"{percent} * (a.n + b.n) <= {100 + percent} * "
     rest = a.join(b, F.expr(
-        f"a.shingle = b.shingle and a.component <> b.component and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)"
+        f"a.shingle = b.shingle and a.label <> b.label and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)"
         f" and {percent} * b.n <= 100 * a.n and {least} (a.n - a.place) and {least} (b.n - b.place)"))
-    late = linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
-    whole = connected_components(late.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    links.append(linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()))
+    whole = connected_components(reduce(DataFrame.union, links))
 
     labelled = rows.join(whole, F.col("set_id") == F.col("node"), "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("label"))
