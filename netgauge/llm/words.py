@@ -112,13 +112,29 @@ def byte_runs(data: np.ndarray, k: int) -> np.ndarray:
     return mix((total[k:] - total[:-k]) * down[:n - k + 1])
 
 
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each byte range start[i]:end[i]."""
+    up, down = _POWERS.get(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * up[:-1], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
+def places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places in the ranges that begin at ``start``, one range after the other."""
+    before = np.cumsum(length) - length
+    return np.arange(length.sum()) + np.repeat(start - before, length)
+
+
+def binary(data: np.ndarray, length: np.ndarray) -> pa.Array:
+    """Cut bytes that lie end to end into an Arrow binary column of the given lengths."""
+    offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The byte ranges start[i]:end[i] of ``data`` as an Arrow binary column."""
-    length = end - start
-    offsets = np.concatenate(([0], np.cumsum(length)))
-    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], length)
-    return pa.Array.from_buffers(pa.binary(), len(length), [
-        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[place]))])
+    return binary(data[places(start, end - start)], end - start)
 
 
 @dataclass
@@ -146,11 +162,7 @@ def words(block: Block) -> Words:
     edges = np.flatnonzero(edge)
     keep = inside[edges[:-1]]
     start, end = edges[:-1][keep], edges[1:][keep]
-    up, down = _POWERS.get(n)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * up, out=total[1:])
-    value = mix((total[end] - total[start]) * down[start])
-    return Words(start, end, value, np.searchsorted(start, block.offsets))
+    return Words(start, end, hash_ranges(_LOWER[data], start, end), np.searchsorted(start, block.offsets))
 
 
 def runs(value: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
