@@ -322,10 +322,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _lead_rows(length), "lead long").agg(
             F.percentile_approx("lead", [i / _BUCKETS for i in range(1, _BUCKETS)], 10000)).first()[0] or [], dtype=np.int64)
 
-    # One exchange of the texts serves the anchors, the suffixes and the cut.
-    texts = texts.repartition("row_key")
+    # All joins below are on row_key and take the same columns, so that one
+    # exchange of the texts serves the anchors, the suffixes and the cut.
     originals = texts.join(copies.select("row_key"), "row_key", "left_anti").select("id", "row_key", "text")
-    every = originals.mapInArrow(_anchor_rows(length), "anchor long, row_key long").repartition("anchor")
+    every = originals.mapInArrow(_anchor_rows(length), "anchor long, row_key long")
+    every = every.where("anchor is not null and row_key is not null").repartition("anchor")
     shared = every.groupBy("anchor").agg(F.min("row_key").alias("x"), F.max("row_key").alias("y")).where("x < y").select("anchor")
     shared = every.join(shared.hint("shuffle_hash"), "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("shared"))
     suffixes = originals.join(shared, "row_key").select(rank, "row_key", "text", "shared").mapInArrow(
