@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.graph import connected_components, keep, store
+from netgauge.llm.graph import connected_components, keep, only_with, store
 from netgauge.llm.words import Block, blocks, mix, runs, words
 
 COUNTER_BITS = 23
@@ -243,8 +243,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = held.select("set_id").distinct()
     known = keep(described.where("slice is null").join(members, "set_id").groupBy("set_id").agg(
         F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("counts").alias("signature")))
-    member_texts = store(texts.select("row_key", "text").join(known.select("row_key", "set_id"), "row_key")
-                         .select("set_id", "text"), "texts-to-compare")
+    member_texts = only_with(texts.select("row_key", "text"), known, "row_key")
+    member_texts = store(member_texts.join(known.select("row_key", "set_id"), "row_key").select("set_id", "text"), "texts-to-compare")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -256,7 +256,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         signed = with_both(pairs, known.select("set_id", "n", "signature"))
         likely = signed.select("a", "b", "a_signature", "b_signature", (F.col("a_n") + F.col("b_n")).alias("total"))
         likely = keep(likely.mapInArrow(_may_link(percent), "a long, b long"))
-        return with_both(likely, member_texts).mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
+        needed = likely.select(F.explode(F.array("a", "b")).alias("set_id"))
+        return with_both(likely, only_with(member_texts, needed, "set_id")).mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
 
     # Equal labels mean that links join two sets; different ones are still open.
     labels, links = known.select("set_id", F.col("set_id").alias("label")), []
