@@ -25,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def _describe(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 sizes += map(len, sets)
                 ids += map(set_id, sets)
                 signatures += map(_signature, sets)
-                counts += np.bincount(_cells(np.concatenate(sets)), minlength=len(counts)).astype(np.int32)
+                cells, times = np.unique(_cells(np.concatenate(sets)), return_counts=True)
+                counts[cells] += times.astype(np.int32)
             yield pa.record_batch([batch["row_key"], batch["id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.array(signatures, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=_DESCRIBED)
         none = pa.nulls(_SLICES, pa.int64())
@@ -121,7 +123,7 @@ def _probe_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
+def _prefixes(k: int, percent: int, widths: Broadcast) -> Callable:
     """(shingle, set_id, spot) for the prefix in the first order of each text's set.
 
     ``spot`` holds the size of the set in its upper half and the place in the lower.
@@ -138,7 +140,7 @@ def _prefixes(k: int, percent: int, widths: np.ndarray) -> Callable:
                     continue
                 size = np.array([len(s) for s in sets.values()], dtype=np.int64)
                 length = np.array([_probe_length(n, percent) for n in size.tolist()], dtype=np.int64)
-                first = np.concatenate([_ordered(s, widths, 0)[:m] for s, m in zip(sets.values(), length.tolist())])
+                first = np.concatenate([_ordered(s, widths.value, 0)[:m] for s, m in zip(sets.values(), length.tolist())])
                 place = np.arange(len(first)) - np.repeat(np.cumsum(length) - length, length)
                 yield pa.record_batch([
                     pa.array(first.view(np.int64)), pa.array(np.repeat(np.array(list(sets), dtype=np.int64), length)),
@@ -187,7 +189,7 @@ def _may_link(percent: int) -> Callable:
     return run
 
 
-def _similar(k: int, percent: int, widths: np.ndarray) -> Callable:
+def _similar(k: int, percent: int, widths: Broadcast) -> Callable:
     """Keep pairs whose prefixes meet in every further order and whose sets are similar enough."""
 
     def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
@@ -198,7 +200,7 @@ def _similar(k: int, percent: int, widths: np.ndarray) -> Callable:
         for batch in batches:
             stay = []
             for x, y in zip(sets_of(batch["a_text"]), sets_of(batch["b_text"])):
-                meet = all(len(np.intersect1d(*(_ordered(s, widths, order)[:_probe_length(len(s), percent)] for s in (x, y)),
+                meet = all(len(np.intersect1d(*(_ordered(s, widths.value, order)[:_probe_length(len(s), percent)] for s in (x, y)),
                                               assume_unique=True)) for order in range(1, ORDERS))
                 shared = len(np.intersect1d(x, y, assume_unique=True)) if meet else 0
                 stay.append(meet and (100 + percent) * shared >= percent * (len(x) + len(y)))
@@ -233,6 +235,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # One byte for each of the counters, whatever the size of the corpus.
     by_slice = {r["slice"]: bytes(r["widths"]) for r in counted.collect()}
     widths = np.frombuffer(b"".join(by_slice[i] for i in sorted(by_slice)), dtype=np.uint8)
+    widths = docs.sparkSession.sparkContext.broadcast(widths)
 
     held = (texts.select("text").mapInArrow(_prefixes(shingle_words, percent, widths),
                                             "shingle long, set_id long, spot long")
