@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from netgauge.llm.words import _IS_SPACE, Block, blocks, gather, hash_ranges, places
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _TOKENS_AT_ONCE = 1 << 20
+_TEXT, _ORDER = -1, -2
 _DEALT = "target long, block long, list int, id long, data binary"
 # White space outside ASCII, as code points.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -55,6 +57,14 @@ def _planes(values: np.ndarray) -> bytes:
     return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: pa.Buffer) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), codec="zstd", asbytes=True)
+
+
 def _from_planes(data: bytes | np.ndarray) -> np.ndarray:
     planes = np.frombuffer(data, dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
@@ -63,8 +73,8 @@ def _from_planes(data: bytes | np.ndarray) -> np.ndarray:
 def _list_words(bits: int):
     """Rows of two kinds for each block: its distinct words by list, and each text's positions.
 
-    A list goes to the task of its number, with the count of its words as id; a
-    text goes to the task of its block.
+    A list goes to the task of its number, with the count of its words as id.
+    Texts go to the task of their block, together with the order of its words.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,15 +98,22 @@ def _list_words(bits: int):
                 offsets = np.frombuffer(offsets, np.int32)[:len(distinct) + 1]
                 edge = np.searchsorted(value >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 lists = np.flatnonzero(np.diff(edge))
-                packed = [_planes(np.diff(offsets[i:j + 1])) + data[int(offsets[i]):int(offsets[j])].to_pybytes()
+                packed = [_squeeze(_planes(np.diff(offsets[i:j + 1])) + data[int(offsets[i]):int(offsets[j])].to_pybytes())
                           for i, j in zip(edge[lists], edge[lists + 1])]
                 yield pa.record_batch([pa.array(-1 - lists), pa.array(np.full(len(lists), number)), pa.array(lists.astype(np.int32)),
                                        pa.array(np.diff(edge)[lists]), pa.array(packed, pa.binary())], names=_NAMES)
                 bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+                # Frequent words get small numbers, which take little room.
                 position = merged[np.concatenate(at)]
-                packed = [_planes(position[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
-                own = pa.array(np.full(len(ids), number))
-                yield pa.record_batch([own, own, pa.nulls(len(ids), pa.int32()), ids, pa.array(packed, pa.binary())], names=_NAMES)
+                order = np.argsort(-np.bincount(position, minlength=len(value)), kind="stable")
+                small = np.empty_like(order)
+                small[order] = np.arange(len(order))
+                position = small[position]
+                packed = [_squeeze(_planes(position[i:j])) for i, j in zip(bounds[:-1], bounds[1:])]
+                own = pa.array(np.full(len(ids) + 1, number))
+                kind = pa.array([_TEXT] * len(ids) + [_ORDER], pa.int32())
+                yield pa.record_batch([own, own, kind, pa.concat_arrays([ids, pa.nulls(1, pa.int64())]),
+                                       pa.array([*packed, _squeeze(_planes(order))], pa.binary())], names=_NAMES)
                 number += 1
 
     return run
@@ -118,11 +135,11 @@ def _encode_words(tokenizer_json: str):
         known: dict[bytes, bytes] = {}
         for batch in batches:
             for block, number, count, data in zip(*(batch[c] for c in ("block", "list", "id", "data"))):
-                if not number.is_valid:
+                if number.as_py() < 0:
                     continue
-                data, count = data.as_buffer(), count.as_py()
+                data, count = _unsqueeze(data.as_buffer()), count.as_py()
                 bounds = np.concatenate(([0], np.cumsum(_from_planes(data[:4 * count]), dtype=np.int64))).tolist()
-                text = data[4 * count:].to_pybytes()
+                text = data[4 * count:]
                 words = [text[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
                 fresh = [w for w in words if w not in known]
                 for word, found in zip(fresh, tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)):
@@ -130,7 +147,7 @@ def _encode_words(tokenizer_json: str):
                 ids = [known[w] for w in words]
                 yield pa.record_batch([pa.array([block.as_py()]), pa.array([number.as_py()], pa.int32()),
                                        pa.array([_planes(np.array([len(x) // 4 for x in ids]))], pa.binary()),
-                                       pa.array([b"".join(ids)], pa.binary())], names=["target", "list", "counts", "ids"])
+                                       pa.array([_squeeze(_planes(np.frombuffer(b"".join(ids), "<u4")))], pa.binary())], names=["target", "list", "counts", "ids"])
 
     return run
 
@@ -143,10 +160,14 @@ def _put_back(key: tuple, texts: pa.Table, lists: pa.Table) -> pa.Table:
     counts = [_from_planes(c.as_buffer()).astype(np.int64) for c in lists["counts"]]
     count = np.concatenate(counts) if counts else np.zeros(0, np.int64)
     start = np.cumsum(count) - count
-    ids = np.frombuffer(b"".join(i.as_buffer() for i in lists["ids"]), dtype="<u4")
+    ids = np.concatenate([np.zeros(0, "<u4"), *(_from_planes(_unsqueeze(i.as_buffer())) for i in lists["ids"])])
+    is_order = pc.equal(texts["list"], _ORDER)
+    order = _from_planes(_unsqueeze(texts.filter(is_order)["data"][0].as_buffer()))
+    texts = texts.filter(pc.invert(is_order))
+    start, count = start[order], count[order]
     encoded = []
     for positions in texts["data"]:
-        at = _from_planes(positions.as_buffer())
+        at = _from_planes(_unsqueeze(positions.as_buffer()))
         encoded.append(ids[places(start[at], count[at])].tobytes())
     return pa.table({"id": texts["id"], "token_ids": pa.array(encoded, pa.binary())})
 
