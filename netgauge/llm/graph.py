@@ -27,14 +27,16 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def only_with(df: DataFrame, keys: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+def only_with(df: DataFrame, keys: DataFrame, key: str, most: int = 1_000_000, how: str = "left_semi") -> DataFrame:
     """The rows of a large frame whose ``key`` stands in ``keys``, which is already computed.
 
+    With ``how="left_anti"``, those whose key doesn't.
+
     Up to ``most`` numbers (8 MB) go to every executor, so that the large frame
     stays where it is; more are joined through an exchange of both.
     """
     keys = keys.select(key).distinct()
-    return df.join(F.broadcast(keys) if keys.count() <= most else keys, key, "left_semi")
+    return df.join(F.broadcast(keys) if keys.count() <= most else keys, key, how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -53,17 +53,9 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return weights
 
 
-def _score(chosen: np.ndarray, weights: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [_sigmoid(presence(block, chosen).astype(np.float32) @ weights[:-1] + weights[-1])
-                      for block in blocks(batch["text"])]
-            score = np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
-            at = batch.schema.get_field_index("text")
-            columns = [pa.array(score) if i == at else c for i, c in enumerate(batch.columns)]
-            yield pa.record_batch(columns, names=batch.schema.names)
-
-    return run
+def _scores(batch: pa.RecordBatch, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(_sigmoid(presence(block, chosen).astype(np.float32) @ weights[:-1] + weights[-1])
+                                          for block in blocks(batch["text"]))])
 
 
 def held_out(id_col: str):
@@ -71,19 +63,14 @@ def held_out(id_col: str):
     return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    toxic_col: str = "toxic", most_texts: int = 12_000) -> DataFrame:
-    """Score every text from 0 to 1; higher is likelier toxic.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 toxic_col: str = "toxic", most_texts: int = 12_000) -> tuple[np.ndarray, np.ndarray]:
+    """The telling grams and their weights, learned from the labels that aren't held out.
 
-    Returns (id, held_out, score) per input row.  The score sees the whole text
-    and nothing else.  Labels are read from rows that are not held out: the
-    confirmed toxic texts to learn from, and the share of toxic ones among all
+    Used are the confirmed toxic texts, and the share of toxic ones among all
     labels as the class prior.  At most about ``most_texts`` toxic and as many
-    unlabelled texts (any label ignored) are used to fit.
-
-    A null or empty text gets the score of a text without any telling gram.
-    Null ids or labels teach nothing.  Without a confirmed toxic text every
-    score is next to 0.  Repeated rows each give a row; other columns are ignored.
+    unlabelled texts (any label ignored) are read to fit.  Null ids or labels
+    teach nothing.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.where(F.col(toxic_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
@@ -102,13 +89,37 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         weights = fit_positive_unlabelled(unpack(positive, len(chosen)), unpack(unlabelled, len(chosen)), prior)
     else:
         weights = np.append(np.zeros(len(chosen), dtype=np.float32), np.float32(-np.inf))
-    scored = texts.select("id", held_out("id").alias("held_out"), "text").mapInArrow(
-        _score(chosen, weights), "id long, held_out boolean, text double")
-    return scored.select(F.col("id").alias(id_col), "held_out", F.col("text").alias("score"))
+    return chosen, weights
+
+
+def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score every text from 0 to 1; higher is likelier toxic.
+
+    Returns (id, held_out, score) per input row.  The score sees the whole text
+    and nothing else.  A null or empty text gets the score of a text without any
+    telling gram.  A model without a confirmed toxic text scores next to 0.
+    Repeated rows each give a row; other columns are ignored.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["id"], batch["held_out"], pa.array(_scores(batch, *model))], names=["id", "held_out", "score"])
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), held_out(id_col).alias("held_out"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "id long, held_out boolean, score double").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["row"]).filter(pa.array(_scores(batch, *model) < threshold))
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, rows.select("row").schema).select(*(F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_toxicity(spark, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, and whether it reaches the threshold."""
-    scored = toxicity_scores(spark.read.parquet(f"{tables_dir}/documents.parquet"),
-                             spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    scored = toxicity_scores(docs, fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
