@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.llm.grams import bounded_sample, packed_presence, presence, telling_grams, unpack
+from netgauge.llm.graph import keep, only_with, store
 from netgauge.llm.words import blocks
 
 GRAMS = 256
@@ -79,7 +80,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     toxic_ids = bounded_sample(known.where("toxic").select("id").distinct(), "id", most_texts)
     free_ids = bounded_sample(texts.where(~held_out("id")).select("id"), "id", most_texts).where("id is not null").distinct()
     picked = toxic_ids.select("id", F.lit(True).alias("toxic")).union(free_ids.select("id", F.lit(False).alias("toxic")))
-    sample = texts.join(picked, "id").select("text", "toxic")
+    picked = keep(picked)
+    sample = store(only_with(texts, picked, "id").join(picked, "id").select("text", "toxic"), "toxicity-sample")
 
     prior = min(max(counted.prior or 0, 1e-3), 0.999)
     chosen = telling_grams(sample, F.col("toxic"), GRAMS, prior)
