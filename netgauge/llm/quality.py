@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netgauge.llm.grams import bounded_sample, presence, telling_grams, unpack
+from netgauge.llm.graph import keep, only_with, store
 from netgauge.llm.words import Block, blocks, words
 
 GRAMS = 256
@@ -146,7 +147,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     some = bounded_sample(known, "id", most_documents)
     free = bounded_sample(pages.select("id").join(known, "id", "left_anti"), "id", most_documents)
     picked = some.union(free.where("id is not null").distinct().select("id", F.lit(-1).alias("good")))
-    sample = pages.join(picked, "id").select("text", "names", "good", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(5)).cast("int").alias("part"))
+    picked = keep(picked)
+    sample = only_with(pages, picked, "id").join(picked, "id").select("text", "names", "good", F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(5)).cast("int").alias("part"))
+    sample = store(sample, "quality-sample")
     chosen = telling_grams(sample.where("good >= 0 and part > 0"), F.col("good") == 0, GRAMS)
     rows = sample.mapInArrow(_features(chosen), "bits binary, facts binary, names array<int>, good int, part int").collect()
     y = np.array([r.good for r in rows], dtype=np.float64)
