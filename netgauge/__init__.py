@@ -12,7 +12,7 @@ Sub-packages:
 * ``operators`` - DataFrame -> DataFrame building blocks (curation, summaries,
   window series, reports, data-quality audits, sketches).
 * ``sources`` - readers and writers (JSON landing documents, JSON Lines
-  exports, table scans and sinks, a synthetic load generator).
+  exports, table scans and sinks).
 * ``streaming`` - the Structured Streaming jobs that keep the raw, curated,
   recent and weekday tables up to date.
 * ``plans`` - ready-made jobs that read a folder of tables and return a result.

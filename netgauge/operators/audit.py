@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from netgauge.functions import event_time
 from netgauge.schema import RAW_COLUMNS, RAW_LEAVES, RAW_STRUCTS
-from netgauge.sources.json_docs import BLANK, LINE_END, document_records
+from netgauge.sources.json_docs import BLANK, LINE_END
 
 # JSON value types a declared leaf accepts, by Spark type, as VARIANT type names.
 _ACCEPTED = {
@@ -97,6 +97,11 @@ def _mistyped_leaves(record: Column) -> Column:
     return total
 
 
+def _rows_read() -> Column:
+    """Rows that the document reader yields: every element of an array, else one for any text that isn't blank."""
+    return F.when(F.col("status") == "empty", 0).when(F.col("status") == "array", F.col("records")).otherwise(1).cast("long")
+
+
 def landing_file_audit(files: DataFrame, path_col: str = "path", body_col: str = "body",
                        modified_col: str = "modified") -> DataFrame:
     """One row per landed file: shape, records held versus rows ingested,
@@ -104,24 +109,22 @@ def landing_file_audit(files: DataFrame, path_col: str = "path", body_col: str =
 
     ``rows_read`` is the number of rows the document reader yields for the
     file, so ``lost_records`` counts records that ingestion would drop.
-    Equal bodies are found by an aggregation keyed by the body text (partial
-    on the map side, so a body repeated by many files stays cheap) and a join
-    back, never by collecting a group.
+    Equal bodies are found by a SHA-256 of the text: only digests, paths and
+    times are exchanged, and each body is parsed once.
     """
     classified = classify_documents(files, body_col)
     audited = classified.select(
         F.col(path_col).alias("path"),
-        F.col(body_col).alias("_body"),
+        F.sha2(F.col(body_col).cast("binary"), 256).alias("_digest"),
         "status",
         F.size("_records").cast("long").alias("records"),
-        F.size(document_records(F.col(body_col))).cast("long").alias("rows_read"),
         F.aggregate(F.transform("_records", _mistyped_leaves), F.lit(0),
                     lambda acc, x: acc + x).cast("long").alias("mistyped_fields"),
-    ).withColumn("lost_records", F.greatest(F.col("records") - F.col("rows_read"), F.lit(0)).cast("long"))
-    earliest = files.groupBy(F.col(body_col).alias("_body")).agg(
+    ).withColumn("rows_read", _rows_read()).withColumn("lost_records", F.greatest(F.col("records") - F.col("rows_read"), F.lit(0)).cast("long"))
+    earliest = files.groupBy(F.sha2(F.col(body_col).cast("binary"), 256).alias("_digest")).agg(
         F.min(F.struct(F.col(modified_col), F.col(path_col))).getField(path_col).alias("_first")
     )
-    joined = audited.join(earliest, "_body", "left")
+    joined = audited.join(earliest, "_digest", "left")
     return joined.select(
         "path",
         "status",
@@ -186,22 +189,15 @@ def repeated_result_ids(raw: DataFrame) -> DataFrame:
 
     ``distinct_rows = 1`` marks a pure replay; more marks an id reused by
     different tests.  Rows compare on all nine columns with NULLs equal.
-    Ids are counted first on the id column alone; only rows of repeated ids
-    are then grouped by their full content.
+    Rows are exchanged as an id and the digest of their content, counted before.
     """
-    rid = F.col("result.id")
-    counts = (
-        raw.where(rid.isNotNull())
-        .groupBy(rid.alias("result_id"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= 2)
-    )
-    candidates = raw.withColumn("result_id", rid).join(counts.select("result_id"), "result_id", "left_semi")
-    distinct = (
-        candidates.groupBy("result_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("result_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    content = F.sha2(F.to_json(F.struct(*RAW_COLUMNS)).cast("binary"), 256)
+    rows = raw.select(F.col("result.id").alias("result_id"), content.alias("content")).where("result_id is not null")
+    return (
+        rows.groupBy("result_id", "content").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("result_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where("rows >= 2")
     )
-    return counts.join(distinct, "result_id").select("result_id", "rows", "distinct_rows")
 
 
 __all__ = [

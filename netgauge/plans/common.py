@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netgauge.operators import curate
+from netgauge.operators.durations import seconds
 from netgauge.session import use_utc
 from netgauge.sources.tables import load_table
 
-# The reporting instant of the jobs: the close of the June 2026 measurement
-# period the tables hold (UTC).
-DEFAULT_AS_OF = "2026-06-29 00:00:00"
-
-
 def raw_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return load_table(spark, tables_dir, "speed_tests")
@@ -23,6 +22,34 @@ def curated_measurements(spark: SparkSession, tables_dir: str, extra=None) -> Da
     return curate(raw_measurements(spark, tables_dir), extra)
 
 
+def _as_of_datetime(as_of) -> _dt.datetime | None:
+    if as_of is None:
+        return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(as_of, _dt.datetime):
+        return as_of
+    text = str(as_of).replace("T", " ").rstrip("Z")
+    try:
+        return _dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def raw_since(raw: DataFrame, as_of, lookback: str | int = "60min") -> DataFrame:
+    """Keep raw rows whose time text could lie at or after ``as_of - lookback``.
+
+    A coarse, exact-safe filter on the stored text, so it reaches the Parquet
+    scan and skips row groups: every accepted time text starts with its local
+    date, and no offset moves an instant by more than a day, so a text dated
+    two days before the bound cannot be admitted.  Texts that are not times
+    are dropped later anyway.  The precise filter runs after parsing.
+    """
+    when = _as_of_datetime(as_of)
+    if when is None:
+        return raw
+    floor = (when - _dt.timedelta(seconds=seconds(lookback)) - _dt.timedelta(days=2)).date()
+    return raw.where(F.col("timestamp") >= F.lit(floor.isoformat()))
+
+
 # DuckDB: curated rows of speed_tests, with extra raw columns kept for keyed
 # reports.  Event-time text must match the ISO shape; text without an offset
 # is UTC; impossible dates give NULL.

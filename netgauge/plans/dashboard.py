@@ -8,8 +8,6 @@ separately per provider or per probe.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,50 +23,21 @@ from netgauge.operators import (
 )
 from netgauge.operators.durations import is_none, seconds
 from netgauge.operators.series import RESAMPLE_SETTINGS, ROLLING_SETTINGS, trend_settings
-from netgauge.plans.common import CURATED_SQL, DEFAULT_AS_OF, raw_measurements
+from netgauge.plans.common import CURATED_SQL, raw_measurements, raw_since
 from netgauge.plans.history import WEEKDAY_BY_ISP_SQL, WEEKDAY_SUMMARY_SQL
 from netgauge.sources.sinks import replace_table
 from netgauge.sources.tables import scan_fresh
 from netgauge.session import run_folder
 
 
-
-def _as_of_datetime(as_of) -> _dt.datetime | None:
-    if as_of is None:
-        return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(as_of, _dt.datetime):
-        return as_of
-    text = str(as_of).replace("T", " ").rstrip("Z")
-    try:
-        return _dt.datetime.fromisoformat(text)
-    except ValueError:
-        return None
-
-
-def raw_since(raw: DataFrame, as_of, lookback: str | int = "60min") -> DataFrame:
-    """Keep raw rows whose time text could lie at or after ``as_of - lookback``.
-
-    A coarse, exact-safe filter on the stored text, so it reaches the Parquet
-    scan and skips row groups: every accepted time text starts with its local
-    date, and no offset moves an instant by more than a day, so a text dated
-    two days before the bound cannot be admitted.  Texts that are not times
-    are dropped later anyway.  The precise filter runs after parsing.
-    """
-    when = _as_of_datetime(as_of)
-    if when is None:
-        return raw
-    floor = (when - _dt.timedelta(seconds=seconds(lookback)) - _dt.timedelta(days=2)).date()
-    return raw.where(F.col("timestamp") >= F.lit(floor.isoformat()))
-
-
-def recent_curated(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def recent_curated(spark: SparkSession, tables_dir: str, as_of=None,
                    lookback: str = "60min", extra=None) -> DataFrame:
     """Curated rows admitted to the recent windows: time >= as_of - lookback."""
     raw = raw_since(raw_measurements(spark, tables_dir), as_of, lookback)
     return recent(curate(raw, extra), as_of, lookback)
 
 
-def recent_windows_batch(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def recent_windows_batch(spark: SparkSession, tables_dir: str, as_of=None,
                          lookback: str = "60min") -> DataFrame:
     """The recent table computed in one batch: 5-second windows of admitted rows."""
     return tumbling_windows(recent_curated(spark, tables_dir, as_of, lookback), "5s")
@@ -84,7 +53,7 @@ GROUP BY 1, 2
 """
 
 
-def recent_windows_by_isp_batch(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def recent_windows_by_isp_batch(spark: SparkSession, tables_dir: str, as_of=None,
                                 lookback: str = "60min") -> DataFrame:
     """Recent 5-second windows formed separately per provider."""
     return tumbling_windows(recent_curated(spark, tables_dir, as_of, lookback), "5s", keys=["isp"])
@@ -106,14 +75,14 @@ def serve_trend(spark: SparkSession, recent_table: str, as_of=None, resample_wid
     return trend(scan_fresh(spark, recent_table), as_of, resample_width, rolling_width)
 
 
-def publish_recent_table(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> str:
+def publish_recent_table(spark: SparkSession, tables_dir: str, as_of=None) -> str:
     """Write the recent table for ``as_of`` into a fresh run folder; return its path."""
     path = run_folder(spark, "recent") + "/last_hour_windows"
     replace_table(recent_windows_batch(spark, tables_dir, as_of), path)
     return path
 
 
-def dashboard_trend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def dashboard_trend(spark: SparkSession, tables_dir: str, as_of=None,
                     resample_width="30s", rolling_width="2min") -> DataFrame:
     """Last-hour trend as the dashboard serves it.
 
@@ -146,7 +115,7 @@ WINDOW w AS (ORDER BY window_start RANGE BETWEEN INTERVAL 119999999 MICROSECOND
 """
 
 
-def dashboard_gauges(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def dashboard_gauges(spark: SparkSession, tables_dir: str, as_of=None,
                      resample_width=None, rolling_width=None) -> DataFrame:
     """The two gauges: download and upload level from the trend's latest three points."""
     series = trend(recent_windows_batch(spark, tables_dir, as_of), as_of, resample_width,
@@ -217,7 +186,7 @@ FROM ws
 """
 
 
-def trend_by_isp(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def trend_by_isp(spark: SparkSession, tables_dir: str, as_of=None,
                  resample_width="30s", rolling_width="2min") -> DataFrame:
     """The last-hour trend computed separately for every provider."""
     windows = tumbling_windows(recent_curated(spark, tables_dir, as_of), "5s", keys=["isp"])
@@ -245,7 +214,7 @@ WINDOW w AS (PARTITION BY isp ORDER BY window_start
 """
 
 
-def gauges_by_isp(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def gauges_by_isp(spark: SparkSession, tables_dir: str, as_of=None,
                   resample_width=None, rolling_width=None) -> DataFrame:
     """Download and upload gauges per provider from each provider's own trend."""
     windows = tumbling_windows(recent_curated(spark, tables_dir, as_of), "5s", keys=["isp"])
@@ -276,7 +245,7 @@ FROM g
 GAUGES_BY_ISP_SQL = _keyed_gauges_sql("isp")
 
 
-def gauges_by_probe(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def gauges_by_probe(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Each probe's current download and upload level from its latest recent windows."""
     cur = recent_curated(spark, tables_dir, as_of, extra={"mac_addr": "interface.macAddr"})
     windows = tumbling_windows(cur, "5s", keys=["mac_addr"])
@@ -286,7 +255,7 @@ def gauges_by_probe(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 GAUGES_BY_PROBE_SQL = _keyed_gauges_sql("mac_addr")
 
 
-def trend_all_settings(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def trend_all_settings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The last-hour trend for all 30 resample and rolling settings in one job."""
     return trend_settings(recent_windows_batch(spark, tables_dir, as_of), as_of)
 

@@ -17,16 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netgauge.operators import resample, rolling, summarize_by, tumbling_windows, weekday_summary as _weekday
+from netgauge.operators import curate, resample, rolling, summarize_by, tumbling_windows, weekday_summary as _weekday
 from netgauge.operators.series import recent
 from netgauge.operators.summaries import with_day_names
 from netgauge.plans.common import (
     CURATED_COLUMNS_SQL,
     CURATED_SQL,
-    DEFAULT_AS_OF,
     TRIPLE_SQL,
     curated_measurements,
     raw_measurements,
+    raw_since,
 )
 
 
@@ -186,13 +186,13 @@ LEFT JOIN day_names n ON s.dayofweek = n.dayofweek
 """
 
 
-def recent_measurements(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+def recent_measurements(spark: SparkSession, tables_dir: str, as_of=None,
                         lookback: str = "60min") -> DataFrame:
     """Curated rows with an event time at or after ``as_of - lookback``.
 
     There is no upper bound: future-dated rows stay.  NULL times drop out.
     """
-    return recent(curated_measurements(spark, tables_dir), as_of, lookback)
+    return recent(curate(raw_since(raw_measurements(spark, tables_dir), as_of, lookback)), as_of, lookback)
 
 
 RECENT_MEASUREMENTS_SQL = CURATED_SQL + (
@@ -393,17 +393,16 @@ def vpn_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("interface.externalIp").alias("ip"),
         F.coalesce(F.col("interface.isVpn"), F.lit(False)).alias("vpn"),
     ).where(F.col("ip").isNotNull())
-    per_ip = tests.groupBy("mac_addr", "ip").agg(F.count(F.lit(1)).alias("n"))
-    usual = per_ip.groupBy("mac_addr").agg(
-        F.min_by("ip", F.struct(-F.col("n"), F.col("ip"))).alias("usual_ip")
+    flagged = F.col("vpn").cast("long")
+    per_ip = tests.groupBy("mac_addr", "ip").agg(F.count(F.lit(1)).alias("n"), F.sum(flagged).alias("v"))
+    totals = per_ip.groupBy("mac_addr").agg(
+        F.min(F.struct((-F.col("n")).alias("order"), "ip", "n", "v")).alias("usual"),
+        F.sum("n").alias("tests"), F.sum("v").alias("vpn_tests"),
     )
-    joined = tests.join(usual, tests["mac_addr"].eqNullSafe(usual["mac_addr"])).drop(usual["mac_addr"])
-    changed = F.col("ip") != F.col("usual_ip")
-    return joined.groupBy("mac_addr", "usual_ip").agg(
-        F.count(F.lit(1)).alias("tests"),
-        F.count(F.when(changed, True)).alias("changed_tests"),
-        F.count(F.when(F.col("vpn"), True)).alias("vpn_tests"),
-        F.count(F.when(changed & ~F.col("vpn"), True)).alias("changed_without_vpn"),
+    changed = F.col("tests") - F.col("usual.n")
+    return totals.select(
+        "mac_addr", F.col("usual.ip").alias("usual_ip"), "tests", changed.alias("changed_tests"), "vpn_tests",
+        (changed - (F.col("vpn_tests") - F.col("usual.v"))).alias("changed_without_vpn"),
     )
 
 

@@ -16,16 +16,19 @@ from netgauge.sources.sinks import append_table, export_json_lines as _export, r
 from netgauge.sources.tables import load_table, spread
 
 
-def landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows of every landed file, each read as one JSON document."""
+def landing_rows(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Raw rows of every landed file, each read as one JSON document.
+
+    ``partitions`` deals the files out first (see :func:`netgauge.sources.tables.spread`).
+    """
     use_utc(spark)
-    return parse_documents(spread(load_table(spark, tables_dir, "landing_files")))
+    return parse_documents(spread(load_table(spark, tables_dir, "landing_files"), partitions))
 
 
-def replay_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_rows(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Raw rows of every JSON Lines export file, one per line."""
     use_utc(spark)
-    return parse_json_lines(spread(load_table(spark, tables_dir, "replay_files")))
+    return parse_json_lines(spread(load_table(spark, tables_dir, "replay_files"), partitions))
 
 
 def backfill_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -12,18 +12,18 @@ from netgauge.sources.json_docs import parse_documents
 from netgauge.sources.tables import load_table, spread
 
 
-def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """One row per landed file: shape, records versus rows ingested, mistyped
     leaves and the earliest file with the same body."""
     use_utc(spark)
-    return audit.landing_file_audit(spread(load_table(spark, tables_dir, "landing_files")))
+    return audit.landing_file_audit(spread(load_table(spark, tables_dir, "landing_files"), partitions))
 
 
-def undeclared_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def undeclared_field_report(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Fields carried by landed records outside the declared schema, with
     how many files and records hold each."""
     use_utc(spark)
-    return audit.undeclared_fields(spread(load_table(spark, tables_dir, "landing_files")))
+    return audit.undeclared_fields(spread(load_table(spark, tables_dir, "landing_files"), partitions))
 
 
 def repeated_result_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,16 +51,19 @@ FROM parsed WHERE ts IS NULL GROUP BY 1
 """
 
 
+def _node():
+    return F.regexp_extract("path", r"^(?:.*/)?raw/([^/]+)/", 1)
+
+
 def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed record: its node, file path and delay in seconds
     from event time to landing (NULL without an event time)."""
     use_utc(spark)
-    files = spread(load_table(spark, tables_dir, "landing_files"))
+    files = load_table(spark, tables_dir, "landing_files")
     rows = parse_documents(files, keep=["path", "modified"])
     cur = curate(rows, {"path": "path", "modified": "modified"})
     delay = F.unix_micros(F.col("modified").cast("timestamp")) - F.unix_micros("timestamp")
-    node = F.regexp_extract("path", r"^(?:.*/)?raw/([^/]+)/", 1)
-    return cur.select(node.alias("node"), "path", (delay / F.lit(1_000_000.0)).alias("delay_s"))
+    return cur.select(_node().alias("node"), "path", (delay / F.lit(1_000_000.0)).alias("delay_s"))
 
 
 def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_seconds: int = 60) -> DataFrame:
@@ -68,20 +71,21 @@ def landing_delay_by_node(spark: SparkSession, tables_dir: str, watermark_second
 
     Every record of every landed file is read as ingestion reads it; its
     delay is the file's landing time minus the record's event time.  Per node
-    (the folder under ``raw/`` in the file path): files, records, records
+    (the folder under ``raw/`` in the file path): files (those without a record too), records, records
     with an event time, mean and largest delay in seconds, and the records
     that land later than ``watermark_seconds`` - the ones an event-time
     watermark of that size would call late.
     """
-    timed = landing_delays(spark, tables_dir)
-    return timed.groupBy("node").agg(
-        F.countDistinct("path").alias("files"),
+    files = load_table(spark, tables_dir, "landing_files").groupBy(_node().alias("node")).agg(F.count(F.lit(1)).alias("files"))
+    timed = landing_delays(spark, tables_dir).groupBy("node").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("delay_s").alias("timed_records"),
         F.avg("delay_s").alias("avg_delay_s"),
         F.max("delay_s").alias("max_delay_s"),
         F.count(F.when(F.col("delay_s") > F.lit(float(watermark_seconds)), True)).alias("late_records"),
     )
+    none = {"records": 0, "timed_records": 0, "late_records": 0}
+    return files.join(timed, "node", "left").fillna(none)
 
 
 def landing_delay_percentiles_by_node(spark: SparkSession, tables_dir: str,

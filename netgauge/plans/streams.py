@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netgauge.plans.common import DEFAULT_AS_OF
 from netgauge.schema import CURATED_SCHEMA
 from netgauge.session import run_folder, use_utc
 from netgauge.sources.sinks import ensure_table
+from netgauge.sources.tables import scan_fresh
 from netgauge.streaming import (
     drain,
     latest_revisions,
@@ -23,14 +23,14 @@ from netgauge.streaming import (
     start_weekday_summary,
 )
 
-RAW_TABLE_FILE = "speed_tests.parquet"
+# A pattern, as streams read a single file only by one; it fits a folder of part files too.
+RAW_TABLE = "speed_tests.parque[t]"
 
 
 def _curation(spark: SparkSession, tables_dir: str, run: str):
     curated = f"{run}/curated_measurements"
     ensure_table(spark, curated, CURATED_SCHEMA)
-    query = start_curation(spark, tables_dir, curated, f"{run}/checkpoints/curated_logs",
-                           raw_glob=RAW_TABLE_FILE)
+    query = start_curation(spark, f"{tables_dir}/{RAW_TABLE}", curated, f"{run}/checkpoints/curated_logs")
     return curated, query
 
 
@@ -40,10 +40,10 @@ def curate_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "curate")
     curated, query = _curation(spark, tables_dir, run)
     drain([query])
-    return spark.read.parquet(curated)
+    return spark.read.schema(CURATED_SCHEMA).parquet(curated)
 
 
-def recent_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recent_windows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Stream curation and the recent-window aggregate; return the recent table."""
     use_utc(spark)
     run = run_folder(spark, "recent")
@@ -51,10 +51,10 @@ def recent_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     table = f"{run}/last_hour_windows"
     windows = start_recent_windows(spark, curated, table, f"{run}/checkpoints/last_hour_windows", as_of=as_of)
     drain([curation, windows])
-    return spark.read.parquet(table)
+    return scan_fresh(spark, table)
 
 
-def recent_windows_by_isp(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def recent_windows_by_isp(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Stream the recent windows formed separately per provider; return that table."""
     use_utc(spark)
     run = run_folder(spark, "recent-isp")
@@ -63,7 +63,7 @@ def recent_windows_by_isp(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     windows = start_recent_windows(spark, curated, table, f"{run}/checkpoints/last_hour_windows_by_isp",
                                    as_of=as_of, keys=["isp"], name="last_hour_windows_by_isp_stream")
     drain([curation, windows])
-    return spark.read.parquet(table)
+    return scan_fresh(spark, table)
 
 
 def weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{run}/day_of_week"
     summary = start_weekday_summary(spark, curated, table, f"{run}/checkpoints/day_of_week")
     drain([curation, summary])
-    return spark.read.parquet(table)
+    return scan_fresh(spark, table)
 
 
-def bounded_state_windows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def bounded_state_windows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Recent windows kept with bounded state; the latest revision of each window."""
     use_utc(spark)
     run = run_folder(spark, "bounded")

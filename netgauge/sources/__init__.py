@@ -4,5 +4,4 @@
 * :mod:`netgauge.sources.json_docs` - JSON landing documents and JSON Lines
   exports, as files or as text held in a table column.
 * :mod:`netgauge.sources.sinks` - append and snapshot sinks, JSON Lines export.
-* :mod:`netgauge.sources.synthetic` - a seeded bulk table of raw measurements.
 """

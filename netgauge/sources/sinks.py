@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.schema import RAW_SCHEMA
 from netgauge.sources.json_docs import read_json_lines_folder
+from netgauge.sources.tables import file_system, is_path
 
 
 def export_json_lines(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -43,21 +46,44 @@ def ensure_namespace(spark: SparkSession, table: str, location: str | None = Non
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Replace a table's contents with ``df`` (a catalog name or a path).
+def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> str:
+    """Replace a table's contents with ``df``; return the folder written.
 
-    Used after every micro-batch of a complete-mode aggregate: writing the
-    same batch twice leaves the same contents.
+    Each replacement is a folder of its own, so readers of the one before aren't
+    disturbed.  A path gets it as a subfolder, from which
+    :func:`netgauge.sources.tables.scan_fresh` picks the newest complete one.  A
+    catalog table keeps its versions beside the other tables of its namespace and
+    is pointed at the new one.
     """
-    if "/" in table or ":" in table:
-        df.write.mode("overwrite").format(fmt).save(table)
+    spark = df.sparkSession
+    version = f"v{time.time_ns():020d}"
+    if is_path(table):
+        df.write.format(fmt).save(f"{table}/{version}")
+        return f"{table}/{version}"
+    ensure_namespace(spark, table)
+    namespace, _, name = table.rpartition(".")
+    described = spark.sql(f"DESCRIBE NAMESPACE {namespace or 'default'}").collect()
+    home = next(r[1] for r in described if r[0] == "Location")
+    folder = f"{home.rstrip('/')}/{name}_versions/{version}"
+    df.write.format(fmt).save(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
     else:
-        df.write.mode("overwrite").format(fmt).saveAsTable(table)
+        spark.catalog.createTable(table, path=folder, source=fmt, schema=df.schema)
+    return folder
+
+
+def remove_versions(spark: SparkSession, folders: list[str], keep: int) -> None:
+    """Remove all but the newest ``keep`` of the versions that this run wrote."""
+    while len(folders) > keep:
+        fs, where = file_system(spark, folders.pop(0))
+        fs.delete(where, True)
 
 
 def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Append ``df`` to a table (a catalog name or a path)."""
-    if "/" in table or ":" in table:
+    if is_path(table):
         df.write.mode("append").format(fmt).save(table)
     else:
         df.write.mode("append").format(fmt).saveAsTable(table)
@@ -66,11 +92,11 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
 def ensure_table(spark: SparkSession, table: str, schema, location: str | None = None) -> None:
     """Create an empty Parquet table with ``schema`` when it is missing.
 
-    For a path this appends an empty DataFrame, which creates the folder and
-    leaves any rows already there untouched.
+    A path only gets its folder, so that streams follow the log of whoever writes to it.
     """
-    if "/" in table or ":" in table:
-        spark.createDataFrame([], schema).write.mode("append").parquet(table)
+    if is_path(table):
+        fs, where = file_system(spark, table)
+        fs.mkdirs(where)
         return
     ensure_namespace(spark, table, location)
     if not spark.catalog.tableExists(table):

@@ -19,30 +19,49 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_path(table: str) -> bool:
+    """Whether a table is named by its folder; otherwise it is a catalog name."""
+    return "/" in table or ":" in table
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of a folder in any store that Spark reaches."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def latest_version(spark: SparkSession, table: str) -> str:
+    """The folder of a replaced table's newest complete contents."""
+    fs, where = file_system(spark, table)
+    found = sorted(s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory()) if fs.exists(where) else []
+    for name in reversed(found):
+        if name.startswith("v") and file_exists(spark, f"{table}/{name}/_SUCCESS"):
+            return f"{table}/{name}"
+    return table
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    fs, where = file_system(spark, path)
+    return fs.exists(where)
+
+
 def scan_fresh(spark: SparkSession, table: str) -> DataFrame:
     """Current contents of a table, never served from cached file listings.
 
-    ``table`` is a catalog name or a path.  A catalog table is refreshed
-    first; a path is listed anew by each read.
+    ``table`` is a catalog name or a path.  Of a path that is replaced again and
+    again (:func:`netgauge.sources.sinks.replace_table`), the newest complete
+    version is read; a read that has begun keeps its version.
     """
-    if "/" in table or ":" in table:
-        return spark.read.parquet(table)
+    if is_path(table):
+        return spark.read.parquet(latest_version(spark, table))
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a table read as too few partitions before per-row heavy work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows out evenly over ``partitions`` tasks before heavy work on each row.
 
-    A small table stored as one Parquet row group is read by one task; JSON
-    parsing of its rows would then run on one core.  When ``df`` has fewer
-    partitions than ``min_partitions`` (default: the cluster's parallelism)
-    it is repartitioned round-robin; a large input is left as it is.
+    Worth its exchange for a table stored as few Parquet row groups, which few
+    tasks would read and parse.  By default rows stay where they are read.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the partition count (Spark Connect) keep the input as is.
-        return df
-    return df.repartition(target) if current < target else df
+    return df.repartition(partitions) if partitions else df

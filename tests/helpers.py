@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from netgauge.schema import RAW_SCHEMA
@@ -23,3 +26,12 @@ def raw_rows(spark: SparkSession, rows):
             "result",
         ))
     return spark.createDataFrame(data, RAW_SCHEMA)
+
+
+# The close of the month that the test tables hold.
+AS_OF = "2026-06-29 00:00:00"
+
+
+def at_close(job):
+    """The job looking back from AS_OF, if it looks back at all."""
+    return partial(job, as_of=AS_OF) if "as_of" in inspect.signature(job).parameters else job

@@ -120,10 +120,11 @@ def test_landing_delay_by_node_matches_plain_python(spark, medium_dir):
     files = load_table(spark, medium_dir, "landing_files")
     times = curate(parse_documents(files, keep=["path", "modified"]), {"path": "path", "modified": "modified"})
     want = defaultdict(lambda: {"files": set(), "records": 0, "delays": []})
+    for r in files.select("path").collect():
+        want[re.match(r"^(?:.*/)?raw/([^/]+)/", r.path).group(1)]["files"].add(r.path)
     for r in times.collect():
         node = re.match(r"^(?:.*/)?raw/([^/]+)/", r.path)
         key = node.group(1) if node else ""
-        want[key]["files"].add(r.path)
         want[key]["records"] += 1
         if r.timestamp is not None:
             modified = r.modified.replace(tzinfo=None) if r.modified.tzinfo else r.modified

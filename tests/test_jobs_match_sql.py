@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from netgauge.plans import dashboard, history, quality
+from tests.helpers import at_close
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -48,10 +49,10 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, medium_dir, job, sql):
-    n = assert_same_rows(job(spark, medium_dir), sql, medium_dir)
+    n = assert_same_rows(at_close(job)(spark, medium_dir), sql, medium_dir)
     assert n > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
-    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+    assert_same_rows(at_close(job)(spark, odd_dir), sql, odd_dir)

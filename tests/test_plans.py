@@ -10,6 +10,7 @@ import re
 import pytest
 
 from netgauge.plans import dashboard, history, quality
+from tests.helpers import AS_OF, at_close
 
 
 def plan_text(df) -> str:
@@ -29,7 +30,7 @@ JOBS = [
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_udf(spark, small_dir, job):
-    text = plan_text(job(spark, small_dir))
+    text = plan_text(at_close(job)(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
 
@@ -40,7 +41,7 @@ def test_day_names_are_broadcast(spark, small_dir):
 
 
 def test_recent_jobs_push_the_time_bound_to_the_scan(spark, small_dir):
-    text = plan_text(dashboard.recent_windows_batch(spark, small_dir))
+    text = plan_text(dashboard.recent_windows_batch(spark, small_dir, AS_OF))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp,2026-06-26)]" in text
 
 
@@ -59,3 +60,20 @@ def test_rolling_partitions_by_key_and_time_block(spark, small_dir):
 def test_all_trend_settings_share_one_scan(spark, small_dir):
     df = dashboard.trend_all_settings(spark, small_dir)
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(df), flags=re.M)) == 1
+
+
+def test_recent_measurements_push_the_time_bound_to_the_scan(spark, small_dir):
+    text = plan_text(history.recent_measurements(spark, small_dir, AS_OF))
+    assert "GreaterThanOrEqual(timestamp,2026-06-26)" in text
+
+
+def test_repeated_ids_take_one_scan_and_address_changes_no_join(spark, small_dir):
+    text = plan_text(quality.repeated_result_ids(spark, small_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+    assert "Join" not in plan_text(history.vpn_address_changes(spark, small_dir))
+
+
+def test_the_audit_exchanges_no_bodies(spark, small_dir):
+    text = plan_text(quality.landing_file_audit(spark, small_dir))
+    exchanged = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", text, flags=re.M)
+    assert exchanged and not any("body" in columns for columns in exchanged)

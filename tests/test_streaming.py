@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
 from netgauge.operators import curate, recent, tumbling_windows, weekday_summary
 from netgauge.schema import CURATED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from netgauge.sources.sinks import ensure_table, export_json_lines
-from netgauge.sources.tables import load_table
+from netgauge.sources.sinks import ensure_table, export_json_lines, replace_table
+from netgauge.sources.tables import load_table, scan_fresh
 from netgauge.streaming import (
     drain,
     latest_revisions,
@@ -56,8 +58,8 @@ def test_stream_chain_equals_batch_over_many_batches(spark, medium_dir, scratch_
     cur = curate(raw)
     assert _bag(spark.read.parquet(raw_t), RAW_COLUMNS) == _bag(raw, RAW_COLUMNS)
     assert _bag(spark.read.parquet(cur_t)) == _bag(cur)
-    assert_frames_close(spark.read.parquet(recent_t), tumbling_windows(recent(cur, AS_OF), "5s"))
-    assert_frames_close(spark.read.parquet(weekday_t), weekday_summary(cur))
+    assert_frames_close(scan_fresh(spark, recent_t), tumbling_windows(recent(cur, AS_OF), "5s"))
+    assert_frames_close(scan_fresh(spark, weekday_t), weekday_summary(cur))
 
 
 def test_restart_adds_no_duplicates(spark, small_dir, scratch_dir):
@@ -97,7 +99,7 @@ def test_late_row_revises_its_window_in_complete_mode(spark, scratch_dir):
                                          lookback="1h", trigger=None)
         query.processAllAvailable()
     query.stop()
-    got = {r.window_start.isoformat(): r.count_of_test for r in spark.read.parquet(table).collect()}
+    got = {r.window_start.isoformat(): r.count_of_test for r in scan_fresh(spark, table).collect()}
     assert got == {"2024-01-01T00:00:00": 2, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
 
 
@@ -115,20 +117,46 @@ def test_bounded_state_equals_complete_for_one_batch(spark, medium_dir, scratch_
     assert_frames_close(got, want.select(*got.columns))
 
 
-def test_bounded_state_later_batches_only_revise_known_windows(spark, medium_dir, scratch_dir):
+def test_bounded_state_loses_no_window_after_a_row_from_the_future(spark, medium_dir, scratch_dir):
     cur_t = f"{scratch_dir}/cur"
     ensure_table(spark, cur_t, CURATED_SCHEMA)
-    raw = load_table(spark, medium_dir, "speed_tests")
     revisions = f"{scratch_dir}/revisions"
     query = start_bounded_recent_windows(spark, cur_t, revisions, f"{scratch_dir}/cp", as_of=AS_OF, trigger=None)
-    for part in raw.randomSplit([1.0, 1.0], seed=5):
+    query.processAllAvailable()
+    assert latest_revisions(spark, revisions).collect() == []
+    first = raw_rows(spark, [("future", "2036-01-01T00:00:00Z", 1_000_000, 1_000_000)])
+    parts = load_table(spark, medium_dir, "speed_tests").randomSplit([1.0, 1.0, 1.0], seed=5)
+    for part in [parts[0].unionByName(first), *parts[1:]]:
         curate(part).write.mode("append").parquet(cur_t)
         query.processAllAvailable()
     query.stop()
-    complete = {r.window_start for r in tumbling_windows(recent(spark.read.parquet(cur_t), AS_OF), "5s").collect()}
-    got = latest_revisions(spark, revisions).collect()
-    assert got and {r.window_start for r in got} <= complete
-    assert spark.read.parquet(revisions).select("batch_id").distinct().count() == 2
+    want = tumbling_windows(recent(spark.read.parquet(cur_t), AS_OF), "5s")
+    got = latest_revisions(spark, revisions)
+    assert_frames_close(got, want.select(*got.columns))
+    assert spark.read.parquet(revisions).select("batch_id").distinct().count() == 3
+
+
+def test_a_planned_read_survives_the_replacement_of_its_table(spark, scratch_dir):
+    for table in (f"{scratch_dir}/summary", "replaced_" + os.path.basename(scratch_dir).replace("-", "_")):
+        replace_table(spark.range(3), table)
+        planned = scan_fresh(spark, table)
+        replace_table(spark.range(5), table)
+        assert planned.count() == 3
+        assert scan_fresh(spark, table).count() == 5
+
+
+def test_a_second_stream_into_one_folder_is_refused(spark, small_dir, scratch_dir):
+    export_json_lines(load_table(spark, small_dir, "speed_tests").limit(5), f"{scratch_dir}/landing")
+    drain([start_replay_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/raw", f"{scratch_dir}/cp/one")])
+    with pytest.raises(ValueError, match="written by another stream"):
+        start_replay_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/raw", f"{scratch_dir}/cp/two")
+
+
+def test_a_table_stored_as_a_folder_is_streamed(spark, small_dir, scratch_dir):
+    from netgauge.plans.streams import curate_measurements
+
+    load_table(spark, small_dir, "speed_tests").repartition(3).write.parquet(f"{scratch_dir}/speed_tests.parquet")
+    assert _bag(curate_measurements(spark, scratch_dir)) == _bag(curate_measurements(spark, small_dir))
 
 
 # Made-up landed result documents for the catalog-table pipeline.
@@ -165,7 +193,7 @@ def test_pipeline_on_catalog_tables(spark, scratch_dir):
     assert recent_rows == {"2024-01-07T12:00:00": 200.0}
 
 
-def test_late_row_is_dropped_in_update_mode_past_the_watermark(spark, scratch_dir):
+def test_late_row_revises_its_window_with_bounded_state(spark, scratch_dir):
     times = ["2024-01-01T00:00:01Z", "2024-01-01T00:10:00Z", "2024-01-01T00:20:00Z", "2024-01-01T00:00:02Z"]
     revisions = f"{scratch_dir}/revisions"
     query = None
@@ -173,11 +201,11 @@ def test_late_row_is_dropped_in_update_mode_past_the_watermark(spark, scratch_di
         if query is None:
             query = start_bounded_recent_windows(spark, cur_t, revisions, f"{scratch_dir}/cp",
                                                  as_of="2023-12-31 23:00:00", lookback="1h",
-                                                 watermark="60 seconds", trigger=None)
+                                                 trigger=None)
         query.processAllAvailable()
     query.stop()
     got = {r.window_start.isoformat(): r.count_of_test for r in latest_revisions(spark, revisions).collect()}
-    assert got == {"2024-01-01T00:00:00": 1, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
+    assert got == {"2024-01-01T00:00:00": 2, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
 
 
 def test_stop_mid_stream_and_restart_reads_each_file_once(spark, scratch_dir):
