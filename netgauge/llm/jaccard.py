@@ -274,6 +274,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         moved = found.join(labels, F.col("a") == F.col("set_id")).groupBy("b").agg(F.min("label").alias("moved"))
         labels = keep(labels.join(moved, F.col("set_id") == F.col("b"), "left").select(
             "set_id", F.coalesce("moved", "label").alias("label")))
+        # A label is a set itself; where that one has moved on, its followers go along.
+        ahead = labels.select(F.col("set_id").alias("label"), F.col("label").alias("next"))
+        labels = keep(labels.join(ahead, "label").select("set_id", F.least("label", "next").alias("label")))
 
     # What is left: sets under one shingle whose labels still differ.
     grouped = held.join(labels, "set_id").select(
@@ -284,7 +287,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rest = a.join(b, F.expr(
         f"a.shingle = b.shingle and a.label <> b.label and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)"
         f" and {percent} * b.n <= 100 * a.n and {least} (a.n - a.place) and {least} (b.n - b.place)"))
-    links.append(linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()))
+    links.append(keep(linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())))
     whole = connected_components(reduce(DataFrame.union, links))
 
     labelled = rows.join(whole, F.col("set_id") == F.col("node"), "left").select(
