@@ -15,16 +15,7 @@ from pyspark.sql import types as T
 
 from netgauge.functions import event_time
 from netgauge.schema import RAW_COLUMNS, RAW_LEAVES, RAW_STRUCTS
-from netgauge.sources.json_docs import BLANK, LINE_END
-
-# JSON value types a declared leaf accepts, by Spark type, as VARIANT type names.
-_ACCEPTED = {
-    T.LongType: lambda t: t == F.lit("BIGINT"),
-    T.DoubleType: lambda t: t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
-    T.StringType: lambda t: t == F.lit("STRING"),
-    T.BooleanType: lambda t: t == F.lit("BOOLEAN"),
-}
-
+from netgauge.sources.json_docs import ACCEPTED, BLANK, LINE_END
 
 def _single_value(text: Column) -> Column:
     """The text's JSON value as a VARIANT when the text is exactly one JSON value.
@@ -91,7 +82,7 @@ def _mistyped_leaves(record: Column) -> Column:
     total = F.lit(0)
     for path, dtype in RAW_LEAVES:
         leaf = F.variant_get(record, "$." + path, "variant")
-        ok = _ACCEPTED[type(dtype)](_kind(leaf))
+        ok = ACCEPTED[type(dtype)](_kind(leaf))
         bad = leaf.isNotNull() & ~F.is_variant_null(leaf) & ~ok
         total = total + bad.cast("int")
     return total

@@ -84,6 +84,31 @@ def test_json_lines_parser_matches_file_reader(spark, scratch_dir):
     assert wrong.download.bytes is None and wrong.download is not None
 
 
+RULES = {
+    # Made-up records: a value of the wrong JSON type makes just its leaf NULL.
+    '{"isp": 123, "type": "result"}': (None, None, None, "result"),
+    '{"isp": {"name": "x"}, "server": {"host": {"a": 1}, "name": "s"}, "type": "t"}': (None, "s", None, "t"),
+    '{"isp": "a", "ping": {"jitter": "NaN"}}': ("a", None, None, None),
+    '{"isp": "a", "ping": {"jitter": 2}}': ("a", None, 2.0, None),
+    '{"isp": "a", "isp": "b"}': ("b", None, None, None),
+    '{"isp": true, "server": 5, "type": null}': (None, None, None, None),
+}
+
+
+def test_both_readers_follow_the_type_rules(spark, scratch_dir):
+    _write(f"{scratch_dir}/rules", {f"{i}.json": text for i, text in enumerate(RULES)})
+    table = spark.createDataFrame([(text,) for text in RULES], "body string")
+    values = lambda df: sorted(((r.isp, r.server and r.server.name, r.ping and r.ping.jitter, r.type) for r in df.collect()), key=str)
+    for rows in (parse_documents(table), parse_json_lines(table), read_documents_folder(spark, f"{scratch_dir}/rules"),
+                 read_json_lines_folder(spark, f"{scratch_dir}/rules")):
+        assert values(rows) == sorted(RULES.values(), key=str)
+
+
+def test_a_line_with_an_array_is_one_empty_row(spark, scratch_dir):
+    _write(f"{scratch_dir}/lines", {"a.json": '[{"isp": "x"}, {"isp": "y"}]\n{"isp": "z"}\n'})
+    assert sorted(str(r.isp) for r in read_json_lines_folder(spark, f"{scratch_dir}/lines").collect()) == ["None", "z"]
+
+
 def test_landing_table_parser_matches_file_reader(spark, medium_dir, scratch_dir):
     files = load_table(spark, medium_dir, "landing_files")
     folder = os.path.join(scratch_dir, "landing")
