@@ -30,7 +30,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from netgauge.llm.words import _IS_SPACE, Block, blocks, gather, hash_ranges, places
 
 _BLOCK_BYTES = 8 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 18
+_ROWS_AT_ONCE = 256
 _TEXT, _ORDER = -1, -2
 _DEALT = "target long, block long, list int, id long, data binary"
 # White space outside ASCII, as code points.
@@ -219,7 +220,8 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     start = np.cumsum(length) - length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A few rows at a time, as ids and texts of a batch are large together.
+        for batch in (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _ROWS_AT_ONCE)):
             texts = []
             for own in batch["token_ids"]:
                 if not own.is_valid:
