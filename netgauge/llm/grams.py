@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.words import _LOWER, Block, blocks, byte_runs
+from netgauge.llm.words import _LOWER, BLOCK_BYTES, Block, blocks, byte_runs
 
 SIZE = 5
 OFTEN = 3
@@ -32,20 +32,20 @@ def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of either class that hold each gram, counted within a batch."""
+    """Texts of either class that hold each gram, counted within a block."""
     for batch in batches:
         marked = batch["marked"].to_numpy(zero_copy_only=False)
-        found = []
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], 4 * BLOCK_BYTES):
+            found: dict[bool, list[np.ndarray]] = {True: [], False: []}
             value, inside = grams(block)
             for i, (start, end) in enumerate(zip(block.offsets[:-1], block.offsets[1:])):
                 own, times = np.unique(value[start:end][inside[start:end]], return_counts=True)
-                found.append((np.concatenate((own, own[times >= OFTEN] | _MARK)), bool(marked[block.first + i])))
-        for flag in (True, False):
-            own = np.concatenate([np.zeros(0, np.uint64), *(g for g, f in found if f is flag)])
-            gram, times = np.unique(own, return_counts=True)
-            counts = [pa.array(times if flag is side else np.zeros_like(times)) for side in (True, False)]
-            yield pa.record_batch([pa.array(gram.view(np.int64)), *counts], names=["gram", "marked", "other"])
+                found[bool(marked[block.first + i])].append(np.concatenate((own, own[times >= OFTEN] | _MARK)))
+            for flag, held in found.items():
+                if held:
+                    gram, times = np.unique(np.concatenate(held), return_counts=True)
+                    counts = [pa.array(times if flag is side else np.zeros_like(times)) for side in (True, False)]
+                    yield pa.record_batch([pa.array(gram.view(np.int64)), *counts], names=["gram", "marked", "other"])
 
 
 def telling_grams(sample: DataFrame, marked: Column, most: int, prior: float | None = None) -> np.ndarray:
