@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.words import Block, blocks, byte_runs, gather
+from netgauge.llm.words import Block, blocks, byte_runs, gather, mix
 
 _LEAD = 20
 _PIECE = 100_000
@@ -170,11 +170,20 @@ def _later(rank: np.ndarray, order: np.ndarray, edge: np.ndarray) -> np.ndarray:
     return later
 
 
+def _lead_hash(data: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """One number for the ``_LEAD`` bytes at each place, which equal windows have at their anchor."""
+    value = np.zeros(len(place), dtype=np.uint64)
+    for at in (0, 8, _LEAD - 8):
+        value = mix(value ^ _words_at(data, place + at))
+    return value.view(np.int64)
+
+
 def _repeats(piece: pa.Table, length: int, edges: bool) -> pa.Table:
     """The byte ranges of a sorted piece that an earlier document holds too.
 
-    With ``edges``, also the suffixes kept under the first and the last lead.
-    ``place`` says where a row is needed next: the text to cut, or the lead.
+    With ``edges``, also the suffixes kept under the first and the last lead of
+    each bucket.  ``place`` says where a row is needed next: the text to cut, or
+    the suffixes with the same ``_LEAD`` bytes.
     """
     rank, skip = piece["rank"].to_numpy(), piece["skip"].to_numpy()
     start = piece["start"].to_numpy()
@@ -227,12 +236,13 @@ def _repeats(piece: pa.Table, length: int, edges: bool) -> pa.Table:
     found = pa.table([owner_key, none.cast(pa.int64()), owner_key, pa.array(begin.astype(np.int32)), none.cast(pa.int32()),
                       none.cast(pa.binary()), pa.array(end.astype(np.int32))], names=names)
     if edges:
-        at_edge = np.zeros(group[-1] + 1, dtype=bool)
-        at_edge[[0, -1]] = True
-        at_edge[group[:-1][turn]] = at_edge[group[1:][turn]] = True
-        outer = kept[at_edge[group[kept]]]
+        # Other buckets and pieces may hold any string that begins with the first or the last lead.
+        opens = np.flatnonzero(np.concatenate(([True], turn)))
+        closes = np.append(opens[1:], len(lead)) - 1
+        own = np.repeat(np.arange(len(opens)), closes - opens + 1)
+        outer = kept[((lead == lead[opens][own]) | (lead == lead[closes][own]))[kept]]
         rest = piece.select(names[1:-1]).take(pa.array(outer))
-        rest = rest.add_column(0, "place", pa.array(lead[outer].view(np.int64))).append_column("end", pa.nulls(len(outer), pa.int32()))
+        rest = rest.add_column(0, "place", pa.array(_lead_hash(data, offsets[outer] + skip[outer]))).append_column("end", pa.nulls(len(outer), pa.int32()))
         found = pa.concat_tables([found, rest])
     return found
 

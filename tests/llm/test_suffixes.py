@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from netgauge.llm.suffixes import remove_repeats
+import pyarrow as pa
+
+from netgauge.llm.suffixes import _repeats, remove_repeats
 
 SCHEMA = "doc_id long, text string, lead string, rank long"
 
@@ -74,6 +76,32 @@ def test_a_passage_that_spans_pieces_and_buckets(spark, monkeypatch):
     assert result(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)) == brute_force(rows)
 
 
+def test_a_frequent_lead_with_many_continuations(spark):
+    """Invented lines, each behind the same indentation and in several documents."""
+    r = random.Random(6)
+    lines = [" " * 14 + "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=38)) for _ in range(150)]
+    # A number of its own before each line keeps windows from reaching over two lines.
+    rows = [(i, "\n".join(f"{r.random()}\n{line}" for line in r.sample(lines, 6))) for i in range(600)]
+    got, expected = result(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)), brute_force(rows)
+    assert sum(len(row[2]) for row in got) == sum(len(row[2]) for row in expected)
+    assert got == expected
+
+
+def test_suffixes_under_a_lead_of_several_buckets_are_compared_again():
+    """Invented words behind one lead of eight spaces, which fills buckets 0 to 3."""
+    tails = [f"{i:02} is how this made-up line of text goes on until its end" for i in range(20)]
+    rows = [(bucket, 10 * bucket + 1, " " * 8 + tail) for bucket in range(4) for tail in tails]
+    piece = pa.table({"bucket": pa.array([b for b, _, _ in rows], pa.int32()), "rank": [k for _, k, _ in rows],
+                      "row_key": [k for _, k, _ in rows], "start": pa.array([0] * 80, pa.int32()),
+                      "skip": pa.array([0] * 80, pa.int32()), "segment": pa.array([t.encode() for _, _, t in rows], pa.binary())})
+    sent_on = _repeats(piece, 50, True)
+    places = {}
+    for row in sent_on.to_pylist():
+        places.setdefault(row["segment"], []).append(row["place"])
+    assert len(places) == 20
+    assert all(len(p) == 4 and len(set(p)) == 1 for p in places.values())
+
+
 def test_empty_table_and_repeated_ids(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
     text = "a text of over fifty bytes that appears under one id twice, and once without an id"
