@@ -144,7 +144,7 @@ def file_licences(files: DataFrame, templates: dict[str, str] | None = None, pat
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
     found = rows.mapInArrow(_own_licence(vocabulary, weight, rare, vectors, least), "path string, template int, cosine double")
-    found = found.withColumn("licence", F.element_at(F.array(*map(F.lit, names)), F.col("template") + 1))
+    found = found.withColumn("licence", F.get(F.array(*map(F.lit, names)), F.col("template")))
     found = found.withColumn("directory", F.regexp_replace("path", "/?[^/]*$", ""))
 
     given = found.where(F.col("licence").isNotNull() & F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENCE_FILE))
