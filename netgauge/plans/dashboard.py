@@ -22,12 +22,14 @@ from netgauge.operators import (
     weekday_summary as _weekday,
 )
 from netgauge.operators.durations import is_none, seconds
+from netgauge.operators.replay import gauge_history as _gauge_history
 from netgauge.operators.series import RESAMPLE_SETTINGS, ROLLING_SETTINGS, trend_settings
 from netgauge.plans.common import CURATED_SQL, raw_measurements, raw_since
 from netgauge.plans.history import WEEKDAY_BY_ISP_SQL, WEEKDAY_SUMMARY_SQL
 from netgauge.sources.sinks import replace_table
-from netgauge.sources.tables import scan_fresh
-from netgauge.session import run_folder
+from netgauge.sources.json_docs import parse_documents
+from netgauge.sources.tables import load_table, scan_fresh
+from netgauge.session import run_folder, use_utc
 
 
 def recent_curated(spark: SparkSession, tables_dir: str, as_of=None,
@@ -115,6 +117,13 @@ WINDOW w AS (ORDER BY window_start RANGE BETWEEN INTERVAL 119999999 MICROSECOND
 """
 
 
+def gauge_history(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
+    """The gauges at every refresh from ``start`` to ``end``, each from the files landed by then."""
+    use_utc(spark)
+    rows = parse_documents(load_table(spark, tables_dir, "landing_files"), keep=["modified"])
+    return _gauge_history(curate(rows, {"landed": "modified"}), start, end)
+
+
 def dashboard_gauges(spark: SparkSession, tables_dir: str, as_of=None,
                      resample_width=None, rolling_width=None) -> DataFrame:
     """The two gauges: download and upload level from the trend's latest three points."""

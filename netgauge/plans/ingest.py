@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netgauge.operators import curate
+from netgauge.schema import WIDE_RAW_SCHEMA
 from netgauge.session import run_folder, use_utc
 from netgauge.sources.json_docs import parse_documents, parse_json_lines
 from netgauge.sources.sinks import append_table, export_json_lines as _export, read_export
-from netgauge.sources.tables import load_table, spread
+from netgauge.sources.tables import load_table, scan_fresh, spread
 
 
 def landing_rows(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
@@ -47,6 +48,30 @@ def backfill_history(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(f"{target}/curated_measurements")
 
 
+def ingest_in_full(spark: SparkSession, tables_dir: str, raw_table: str) -> DataFrame:
+    """Append the landed files to a raw table with all fields that producers write.
+
+    ``raw_table`` is a folder of Parquet files that may hold rows of the nine declared
+    columns.  They stay as they are: a file lacks the new fields, which read as NULL,
+    and readers that ask for the nine columns get them from all files.  Nothing has
+    to be rewritten, and a repeated call changes nothing.
+
+    Returns the whole table under the wider schema.
+    """
+    use_utc(spark)
+    files = load_table(spark, tables_dir, "landing_files")
+    append_table(parse_documents(files, schema=WIDE_RAW_SCHEMA), raw_table, name="landed-in-full")
+    return scan_fresh(spark, raw_table, schema=WIDE_RAW_SCHEMA)
+
+
+def widen_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widen a copy of the raw table ``speed_tests`` and ingest the landed files in full."""
+    use_utc(spark)
+    raw_table = run_folder(spark, "widen") + "/raw_measurements"
+    append_table(load_table(spark, tables_dir, "speed_tests"), raw_table, name="history")
+    return ingest_in_full(spark, tables_dir, raw_table)
+
+
 def export_json_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export the raw table as JSON Lines and read the folder back.
 

@@ -103,6 +103,24 @@ def _leaves(schema: T.StructType, prefix: str = "") -> list[tuple[str, T.DataTyp
 # (dotted path, Spark type) of the 27 declared leaves.
 RAW_LEAVES = _leaves(RAW_SCHEMA)
 
+# What clients write beyond the declared document, by the struct it belongs to.
+_LATENCY = T.StructType([T.StructField(name, T.DoubleType()) for name in ("iqm", "low", "high", "jitter")])
+FURTHER_FIELDS = {
+    "download": [T.StructField("latency", _LATENCY)],
+    "upload": [T.StructField("latency", _LATENCY)],
+    "server": [T.StructField("id", T.LongType())],
+    "": [T.StructField("packetLoss", T.DoubleType()), T.StructField("level", T.StringType()), T.StructField("message", T.StringType())],
+}
+
+# The raw document with those fields.  Tables of either width read as the other.
+WIDE_RAW_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.StructType([*f.dataType.fields, *FURTHER_FIELDS[f.name]]) if f.name in FURTHER_FIELDS else f.dataType)
+        for f in RAW_SCHEMA.fields
+    ]
+    + FURTHER_FIELDS[""]
+)
+
 CURATED_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),

@@ -45,15 +45,22 @@ def file_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(where)
 
 
-def scan_fresh(spark: SparkSession, table: str) -> DataFrame:
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether a catalog table, or the folder of a path, is there."""
+    return file_exists(spark, table) if is_path(table) else spark.catalog.tableExists(table)
+
+
+def scan_fresh(spark: SparkSession, table: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Current contents of a table, never served from cached file listings.
 
     ``table`` is a catalog name or a path.  Of a path that is replaced again and
     again (:func:`netgauge.sources.sinks.replace_table`), the newest complete
-    version is read; a read that has begun keeps its version.
+    version is read; a read that has begun keeps its version.  ``fmt`` is the file
+    format of a path; ``schema`` reads it as that, with missing columns NULL.
     """
     if is_path(table):
-        return spark.read.parquet(latest_version(spark, table))
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.format(fmt).load(latest_version(spark, table))
     spark.catalog.refreshTable(table)
     return spark.read.table(table)
 

@@ -9,7 +9,7 @@ import pytest
 
 from netgauge.operators import curate, recent, tumbling_windows, weekday_summary
 from netgauge.schema import CURATED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from netgauge.sources.sinks import ensure_table, export_json_lines, replace_table
+from netgauge.sources.sinks import append_once, append_table, ensure_table, export_json_lines, replace_table
 from netgauge.sources.tables import load_table, scan_fresh
 from netgauge.streaming import (
     drain,
@@ -145,11 +145,50 @@ def test_a_planned_read_survives_the_replacement_of_its_table(spark, scratch_dir
         assert scan_fresh(spark, table).count() == 5
 
 
-def test_a_second_stream_into_one_folder_is_refused(spark, small_dir, scratch_dir):
-    export_json_lines(load_table(spark, small_dir, "speed_tests").limit(5), f"{scratch_dir}/landing")
-    drain([start_replay_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/raw", f"{scratch_dir}/cp/one")])
-    with pytest.raises(ValueError, match="written by another stream"):
-        start_replay_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/raw", f"{scratch_dir}/cp/two")
+@pytest.mark.parametrize("kind, fmt", [("path", "orc"), ("path", "parquet"), ("catalog", "orc")])
+def test_three_writers_at_once_lose_and_repeat_nothing(spark, small_dir, scratch_dir, kind, fmt):
+    raw = load_table(spark, small_dir, "speed_tests")
+    first, second, third, fourth = raw.randomSplit([1.0] * 4, seed=8)
+    table = f"{scratch_dir}/raw" if kind == "path" else f"writers_{os.path.basename(scratch_dir).replace('-', '_')}.raw"
+    curated, cp = f"{scratch_dir}/curated", f"{scratch_dir}/cp"
+    append_table(first, table, fmt, name="history")
+
+    def start():
+        return [start_replay_ingest(spark, f"{scratch_dir}/{n}", table, f"{cp}/{n}", name=n, fmt=fmt) for n in ("one", "two")] + [
+            start_curation(spark, table, curated, f"{cp}/curated", raw_fmt=fmt)]
+
+    export_json_lines(second, f"{scratch_dir}/one/a")
+    export_json_lines(third, f"{scratch_dir}/two/a")
+    queries = start()
+    append_table(fourth, table, fmt)
+    append_table(first, table, fmt, name="history")
+    drain(queries)
+    export_json_lines(second, f"{scratch_dir}/two/b")
+    drain(start())
+    want = first.union(second).union(third).union(fourth).union(second)
+    assert _bag(scan_fresh(spark, table, fmt), RAW_COLUMNS) == _bag(want, RAW_COLUMNS)
+    assert _bag(spark.read.parquet(curated)) == _bag(curate(want))
+
+
+def test_an_append_stopped_part_way_is_finished_by_the_next_try(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    rows = spark.range(100).repartition(4)
+    log = append_once(rows, table, "load")
+    # As a stop would leave it: one file is not moved yet, and an earlier try has no end.
+    whole = next(p for p in os.listdir(log))
+    moved = next(f for f in os.listdir(table) if f.startswith("part-"))
+    os.rename(f"{table}/{moved}", f"{log}/{whole}/{moved}")
+    os.makedirs(f"{log}/broken")
+    assert spark.read.parquet(table).count() < 100
+    append_once(rows, table, "load")
+    append_once(rows, table, "load")
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == list(range(100))
+
+
+def test_a_table_with_a_hiding_log_is_refused(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/table/_spark_metadata")
+    with pytest.raises(ValueError, match="hides the files"):
+        append_table(spark.range(3), f"{scratch_dir}/table")
 
 
 def test_a_table_stored_as_a_folder_is_streamed(spark, small_dir, scratch_dir):
