@@ -54,9 +54,9 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return weights
 
 
-def _scores(batch: pa.RecordBatch, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _scores(texts: pa.Array, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(_sigmoid(presence(block, chosen).astype(np.float32) @ weights[:-1] + weights[-1])
-                                          for block in blocks(batch["text"]))])
+                                          for block in blocks(texts))])
 
 
 def held_out(id_col: str):
@@ -104,7 +104,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_co
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["id"], batch["held_out"], pa.array(_scores(batch, *model))], names=["id", "held_out", "score"])
+            yield pa.record_batch([batch["id"], batch["held_out"], pa.array(_scores(batch["text"], *model))], names=["id", "held_out", "score"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), held_out(id_col).alias("held_out"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, "id long, held_out boolean, score double").withColumnRenamed("id", id_col)
@@ -112,12 +112,8 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_co
 
 def without_toxic(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, whose text scores below the threshold."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["row"]).filter(pa.array(_scores(batch, *model) < threshold))
-
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, rows.select("row").schema).select(*(F.col(f"row.`{c}`") for c in docs.columns))
+    score = F.arrow_udf(lambda texts: pa.array(_scores(texts, *model)), "double")
+    return docs.where(score(F.col(text_col)) < threshold)
 
 
 def document_toxicity(spark, tables_dir: str) -> DataFrame:
