@@ -18,7 +18,8 @@ def export_json_lines(raw: DataFrame, path: str, mode: str = "errorifexists") ->
     NULL fields are left out and nested columns stay nested objects, so the
     files replay through the JSON Lines reader into the same rows (an
     all-NULL row is written as ``{}``).  Doubles are written in their
-    shortest exact form and text byte for byte.
+    shortest exact form and text byte for byte.  JSON has no NaN or infinity: they are
+    written as text, which reads as NULL under the declared schema.
     """
     (
         raw.select(*[c.name for c in RAW_SCHEMA.fields])

@@ -22,12 +22,15 @@ from netgauge.streaming.jobs import (
     start_replay_ingest,
     start_weekday_summary,
 )
+from netgauge.streaming.live import refresh_views, run_live_dashboard
 
 __all__ = [
     "TRIGGER_5S",
     "drain",
     "latest_revisions",
     "read_table_stream",
+    "refresh_views",
+    "run_live_dashboard",
     "start_bounded_recent_windows",
     "start_curation",
     "start_landing_ingest",

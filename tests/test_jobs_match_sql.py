@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from netgauge.plans import dashboard, history, quality, spells
+from netgauge.plans import dashboard, evidence, history, quality, spells
 from tests.helpers import at_close
 from tests.oracle import assert_same_rows
 
@@ -45,6 +45,7 @@ CASES = [
     (quality.repeated_result_ids, quality.REPEATED_RESULT_IDS_SQL),
     (quality.unparsed_timestamps, quality.UNPARSED_TIMESTAMPS_SQL),
     (spells.slow_spells, spells.SLOW_SPELLS_SQL),
+    (evidence.trusted_measurements, evidence.TRUSTED_MEASUREMENTS_SQL),
 ]
 
 
