@@ -14,7 +14,8 @@ can make a prefix less selective but never loses a pair.
 
 Groups of many near-copies do not become all pairs of them.  The documents
 under one shingle are first compared with a single one of them, then those that
-are still apart with another one.  Only what remains is compared in all pairs.
+are still apart with another one.  Only what remains is compared in all pairs,
+inside the task that holds a shingle, and only likely pairs leave it.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ ORDERS = 3
 LEADERS = 3
 _SLICES = 64
 _SIGNATURE_CELLS = 128
+_TILE_ROWS = 1024
 
 
 def shingle_sets(block: Block, k: int) -> list[np.ndarray]:
@@ -189,6 +191,53 @@ def _may_link(percent: int) -> Callable:
     return run
 
 
+def _apart(percent: int) -> Callable:
+    """Likely pairs of sets under one shingle whose labels still differ, tile by tile.
+
+    A pair stays if sizes and places leave room for enough common shingles behind the
+    one at hand, which may be the first that both prefixes share, and so do the cells.
+    """
+
+    def likely(tile: pa.Table) -> pa.RecordBatch:
+        own, label, n, place, part = (tile[c].to_numpy() for c in ("set_id", "label", "n", "place", "part"))
+        left = n - place
+        total = n[:, None] + n
+        pair = (n[:, None] < n) | (n[:, None] == n) & (own[:, None] < own)
+        pair &= (label[:, None] != label) & (percent * n <= 100 * n[:, None])
+        pair &= percent * total <= (100 + percent) * np.minimum(left[:, None], left)
+        if tile["low"][0] != tile["high"][0]:
+            pair &= part[:, None] != part
+        a, b = np.nonzero(pair)
+        if len(a):
+            signature = tile["signature"].combine_chunks()
+            full = b"\xff" * _SIGNATURE_CELLS  # a set without a signature may share all
+            cells = np.frombuffer(b"".join(v.as_py() or full for v in signature), np.uint8).reshape(len(own), -1)
+            known = signature.is_valid().to_numpy(zero_copy_only=False)
+            stay = []
+            for at in range(0, len(a), 65536):
+                i, j = a[at:at + 65536], b[at:at + 65536]
+                most = np.minimum(cells[i], cells[j]).sum(axis=1, dtype=np.int64)
+                stay.append(((100 + percent) * most >= percent * total[i, j]) | ~(known[i] & known[j]))
+            a, b = a[np.concatenate(stay)], b[np.concatenate(stay)]
+        return pa.record_batch([pa.array(own[a]), pa.array(own[b])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*waiting, batch])
+            key = np.stack([table[c].to_numpy() for c in ("shingle", "low", "high")])
+            edge = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+            for start, end in zip(np.append(0, edge), edge):
+                yield likely(table.slice(start, end - start))
+            waiting = table.slice(edge[-1] if len(edge) else 0).to_batches()
+        if waiting:
+            yield likely(pa.Table.from_batches(waiting))
+
+    return run
+
+
 def _similar(k: int, percent: int, widths: Broadcast) -> Callable:
     """Keep pairs whose prefixes meet in every further order and whose sets are similar enough."""
 
@@ -269,7 +318,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         lead = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label"))
         leads = open_.groupBy("shingle").agg(lead.alias("lead"), F.min("label").alias("x"), F.max("label").alias("y"))
         led = open_.join(leads.where("x < y"), "shingle").where("label <> lead.label")
-        found = keep(linked(led.select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct()))
+        # A set may meet another leader under each shingle; the one it meets most often is the likeliest copy.
+        met = led.groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
+        found = keep(linked(met.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")))
         links.append(found)
         moved = found.join(labels, F.col("a") == F.col("set_id")).groupBy("b").agg(F.min("label").alias("moved"))
         labels = keep(labels.join(moved, F.col("set_id") == F.col("b"), "left").select(
@@ -278,16 +329,18 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ahead = labels.select(F.col("set_id").alias("label"), F.col("label").alias("next"))
         labels = keep(labels.join(ahead, "label").select("set_id", F.least("label", "next").alias("label")))
 
-    # What is left: sets under one shingle whose labels still differ.
-    grouped = held.join(labels, "set_id").select(
-        "shingle", "set_id", F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"), "label")
-    a, b = grouped.alias("a"), grouped.alias("b")
-    # The first shingle that a linked pair shares leaves enough room behind it in both sets.
-    least = f"{percent} * (a.n + b.n) <= {100 + percent} * "
-    rest = a.join(b, F.expr(
-        f"a.shingle = b.shingle and a.label <> b.label and (a.n < b.n or a.n = b.n and a.set_id < b.set_id)"
-        f" and {percent} * b.n <= 100 * a.n and {least} (a.n - a.place) and {least} (b.n - b.place)"))
-    links.append(keep(linked(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())))
+    # What is left: sets under one shingle whose labels still differ.  Large groups are
+    # cut into parts, and each two parts are compared in a tile of their own.
+    grouped = held.join(labels, "set_id")
+    still = grouped.groupBy("shingle").agg(F.ceil(F.count("*") / (_TILE_ROWS // 2)).alias("parts"), F.min("label").alias("x"), F.max("label").alias("y"))
+    rest = grouped.join(still.where("x < y").select("shingle", "parts"), "shingle").join(known.select("set_id", "signature"), "set_id")
+    rest = rest.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).select(
+        "shingle", "set_id", "label", "signature", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+        F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"))
+    tile = ["shingle", "low", "high"]
+    rest = rest.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+    pairs = rest.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_apart(percent), "a long, b long")
+    links.append(keep(linked(pairs.distinct())))
     whole = connected_components(reduce(DataFrame.union, links))
 
     labelled = rows.join(whole, F.col("set_id") == F.col("node"), "left").select(
