@@ -35,7 +35,9 @@ from netgauge.llm.words import Block, blocks, mix, runs, words
 
 COUNTER_BITS = 23
 ORDERS = 3
-LEADERS = 3
+LEADERS = 4
+# With how many leaders a set is compared in one turn.
+CHOSEN = 3
 _SLICES = 64
 _SIGNATURE_CELLS = 128
 _TILE_ROWS = 1024
@@ -317,10 +319,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         open_ = held.join(labels, "set_id").repartition("shingle")
         lead = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label"))
         leads = open_.groupBy("shingle").agg(lead.alias("lead"), F.min("label").alias("x"), F.max("label").alias("y"))
-        led = open_.join(leads.where("x < y"), "shingle").where("label <> lead.label")
-        # A set may meet another leader under each shingle; the one it meets most often is the likeliest copy.
-        met = led.groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
-        found = keep(linked(met.groupBy("b").agg(F.max_by("a", F.struct("times", "a")).alias("a")).select("a", "b")))
+        # Where all labels under a shingle are equal, they stay so: it is done with.
+        open_ = store(open_.join(leads.where("x < y").select("shingle", "lead"), "shingle"), "open-shingles")
+        held = open_.select("shingle", "set_id", "spot")
+        # A set may meet another leader under each shingle; those it meets most often are the likeliest copies.
+        met = open_.where("label <> lead.label").groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
+        best = F.slice(F.sort_array(F.collect_list(F.struct("times", "a")), False), 1, CHOSEN)
+        found = keep(linked(met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")))
         links.append(found)
         moved = found.join(labels, F.col("a") == F.col("set_id")).groupBy("b").agg(F.min("label").alias("moved"))
         labels = keep(labels.join(moved, F.col("set_id") == F.col("b"), "left").select(
