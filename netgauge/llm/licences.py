@@ -30,12 +30,36 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0.",
 }
+# Lines that only one licence's full text or standard header holds, as these are
+# usually wrapped, and the whole text of short licences.
+STANDARD_TEXTS = {
+    "AGPL-3.0": ["The GNU Affero General Public License is a free, copyleft license for"],
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License");', "Version 2.0, January 2004"],
+    "BSD-3-Clause": ["3. Neither the name of the copyright holder nor the names of its"],
+    "GPL-2.0": ["Version 2, June 1991"],
+    "GPL-3.0": ["The GNU General Public License is a free, copyleft license for"],
+    "LGPL-3.0": ["This version of the GNU Lesser General Public License incorporates"],
+    "MIT": ["MIT License", "The MIT License (MIT)", """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public", "Mozilla Public License Version 2.0"],
+}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
 _LINE_END = ord("\n")
 
 
-def _vocabulary(templates: dict[str, str]) -> tuple[np.ndarray, list[np.ndarray]]:
-    own = [words(next(blocks(pa.array([t])))).hash for t in templates.values()]
+def _vocabulary(templates: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    own = [words(next(blocks(pa.array([t])))).hash for t in templates]
     return np.unique(np.concatenate(own)), own
 
 
@@ -117,11 +141,12 @@ def _own_licence(vocabulary: np.ndarray, weight: np.ndarray, rare: float, vector
     return run
 
 
-def file_licences(files: DataFrame, templates: dict[str, str] | None = None, path_col: str = "path", text_col: str = "text",
+def file_licences(files: DataFrame, templates: dict[str, list[str]] | None = None, path_col: str = "path", text_col: str = "text",
                   least: float = 0.8) -> DataFrame:
     """The licence of every file: (path, licence, cosine, inherited_from).
 
-    ``least`` is the least cosine of a line or a text with a template.  A file whose
+    ``templates`` holds texts or lines by licence; by default, ``NOTICES`` and
+    ``STANDARD_TEXTS``.  ``least`` is the least cosine of a line or a text with a template.  A file whose
     name begins like LICENSE, LICENCE, COPYING or NOTICE and that is near a
     template gives its licence to its directory and those below; of several, the
     nearest to its template counts, then the first by path.  inherited_from names
@@ -131,9 +156,11 @@ def file_licences(files: DataFrame, templates: dict[str, str] | None = None, pat
     own; a row without a path can't inherit.  Repeated rows each give a row; other
     columns are ignored.
     """
-    templates = templates or NOTICES
-    names = list(templates)
-    vocabulary, own = _vocabulary(templates)
+    if templates is None:
+        templates = {name: [NOTICES[name]] if name in NOTICES else [] for name in {**NOTICES, **STANDARD_TEXTS}}
+        templates = {name: texts + STANDARD_TEXTS.get(name, []) for name, texts in templates.items()}
+    names = [name for name, texts in templates.items() for _ in texts]
+    vocabulary, own = _vocabulary([text for texts in templates.values() for text in texts])
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     counts = {r.word: r.n for r in rows.select("text").mapInArrow(_count(vocabulary), "word int, n long").groupBy("word").agg(
         F.sum("n").alias("n")).collect()}
