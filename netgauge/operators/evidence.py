@@ -17,6 +17,11 @@ def _composed(names: pa.Array) -> pa.Array:
     return pa.array([unicodedata.normalize("NFC", n).strip() if n is not None else None for n in names.to_pylist()], pa.string())
 
 
+def tidy_name(name: str) -> Column:
+    """A column's names in Unicode NFC without white space around them."""
+    return F.arrow_udf(_composed, "string")(name)
+
+
 def reason_against(start, end) -> Column:
     """Why a curated row with its raw columns in ``raw`` is no evidence; NULL if it is."""
     raw = lambda c: F.col("raw").getField(c)
@@ -53,8 +58,7 @@ def provider_names(clean: DataFrame) -> DataFrame:
     tidied, however many rows there are.
     """
     spelt = clean.where(F.col("isp").isNotNull()).groupBy("isp").agg(F.count("*").alias("rows"))
-    tidy = F.arrow_udf(_composed, "string")
-    spelt = spelt.withColumn("tidy", tidy("isp")).where(F.col("tidy") != "").withColumn("one", F.lower("tidy"))
+    spelt = spelt.withColumn("tidy", tidy_name("isp")).where(F.col("tidy") != "").withColumn("one", F.lower("tidy"))
     named = spelt.groupBy("one", "tidy").agg(F.sum("rows").alias("rows")).groupBy("one").agg(
         F.min(F.struct((-F.col("rows")).alias("rows"), "tidy")).alias("most"))
     return spelt.join(named, "one").select("isp", F.col("most.tidy").alias("provider"))

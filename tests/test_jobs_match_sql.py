@@ -45,6 +45,7 @@ CASES = [
     (quality.repeated_result_ids, quality.REPEATED_RESULT_IDS_SQL),
     (quality.unparsed_timestamps, quality.UNPARSED_TIMESTAMPS_SQL),
     (spells.slow_spells, spells.SLOW_SPELLS_SQL),
+    (spells.shared_slowdowns, spells.SHARED_SLOWDOWNS_SQL),
     (evidence.trusted_measurements, evidence.TRUSTED_MEASUREMENTS_SQL),
 ]
 
