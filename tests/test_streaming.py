@@ -247,6 +247,22 @@ def test_late_row_revises_its_window_with_bounded_state(spark, scratch_dir):
     assert got == {"2024-01-01T00:00:00": 2, "2024-01-01T00:10:00": 1, "2024-01-01T00:20:00": 1}
 
 
+def test_merged_revisions_keep_every_window_and_bound_the_table(spark, scratch_dir):
+    times = [f"2024-01-01T00:0{i}:00Z" for i in range(6)] + ["2024-01-01T00:00:02Z", "2024-01-01T00:05:01Z", "2024-01-01T00:00:03Z"]
+    revisions = f"{scratch_dir}/revisions"
+    query = None
+    for cur_t in _one_event_batches(spark, scratch_dir, times):
+        if query is None:
+            query = start_bounded_recent_windows(spark, cur_t, revisions, f"{scratch_dir}/cp", as_of="2024-01-01 01:00:00",
+                                                 trigger=None, merge_every=2)
+        query.processAllAvailable()
+    query.stop()
+    got = {r.window_start.minute: r.count_of_test for r in latest_revisions(spark, revisions).collect()}
+    assert got == {0: 3, 1: 1, 2: 1, 3: 1, 4: 1, 5: 2}
+    assert len([f for f in os.listdir(revisions) if f.startswith("batch_id=")]) <= 4
+    assert len(os.listdir(f"{revisions}/_merged")) == 2
+
+
 def test_stop_mid_stream_and_restart_reads_each_file_once(spark, scratch_dir):
     import time as _time
 
