@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ from netgauge.streaming import (
     drain,
     latest_revisions,
     start_bounded_recent_windows,
+    start_landing_ingest,
     start_curation,
     start_recent_windows,
     start_replay_ingest,
@@ -289,3 +291,22 @@ def test_stop_mid_stream_and_restart_reads_each_file_once(spark, scratch_dir):
                                 max_files_per_trigger=3)])
     ids = Counter(r.result.id for r in spark.read.parquet(raw_t).collect())
     assert ids == Counter(f"r{i}" for i in range(20))
+
+
+def test_consumed_files_are_deleted_only_where_asked(spark, scratch_dir):
+    for delete in (False, True):
+        run = f"{scratch_dir}/{delete}"
+        os.makedirs(f"{run}/landing")
+        query = start_landing_ingest(spark, f"{run}/landing", f"{run}/raw", f"{run}/cp", trigger=None, delete_consumed=delete)
+        for i in range(3):
+            with open(f"{run}/{i}.json", "w") as file:
+                file.write('{"type": "result", "isp": "provider %d"}' % i)
+            os.rename(f"{run}/{i}.json", f"{run}/landing/{i}.json")
+            query.processAllAvailable()
+        # Files go in the background, once a later batch is committed.
+        for _ in range(50):
+            if delete and os.path.exists(f"{run}/landing/0.json"):
+                time.sleep(0.2)
+        query.stop()
+        assert os.path.exists(f"{run}/landing/0.json") != delete
+        assert sorted(r.isp for r in spark.read.parquet(f"{run}/raw").collect()) == ["provider 0", "provider 1", "provider 2"]
