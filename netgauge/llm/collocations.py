@@ -67,7 +67,8 @@ def pieces(block: Block, language: np.ndarray) -> Pieces:
     text = np.searchsorted(block.offsets, start, side="right") - 1
     piece = np.cumsum(kind == 2)[start] + text
     left = np.searchsorted(piece, piece, side="right") - np.arange(len(piece))
-    code = mix(hash_ranges(_LOWER[block.data], start, end) + language[text])
+    # The factor tells the word "de" of language "es" from the word "es" of language "de".
+    code = mix(hash_ranges(_LOWER[block.data], start, end) + language[text] * np.uint64(_BASE))
     return Pieces(start, end, code, left, text)
 
 

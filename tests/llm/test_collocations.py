@@ -60,6 +60,13 @@ def test_equals_a_count_of_all_runs(spark, monkeypatch):
         assert sorted(map(tuple, got.collect())) == by_counting(rows, least, most, absorbed=absorbed)
 
 
+def test_words_that_name_another_language(spark):
+    # Made-up texts in which each language's code is a word of the other.
+    rows = [("es", "la casa de la luna"), ("de", "es war so"), ("de", "so es war")] * 4
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, collocations(docs, least=3).collect())) == by_counting(rows, 3)
+
+
 def test_empty_tables(spark):
     schema = "lang string, text string"
     assert collocations(spark.createDataFrame([], schema)).collect() == []
