@@ -38,9 +38,10 @@ _KIND[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
 
 _CELL_BITS = 26
 _LOW_BITS = 16
-_CELLS_AT_ONCE = 1 << 22
-_RUNS_AT_ONCE = 1 << 19
-_WORDS_A_RANGE = 1 << 22
+# These bound what a task holds at once, however many texts it reads.
+_CELLS_AT_ONCE = 1 << 21
+_RUNS_AT_ONCE = 1 << 18
+_WORDS_A_RANGE = 1 << 21
 _EDGE = np.dtype([("word", "<i4"), ("target", "<i4"), ("weight", "<i8")])
 
 
@@ -165,6 +166,7 @@ class Runs:
         """All runs in order, each once."""
         runs = np.concatenate([r for r, _ in self.parts] or [np.zeros((0, self.longest), np.int64)])
         count = np.concatenate([c for _, c in self.parts] or [np.zeros(0, np.int64)])
+        self.parts = []
         order = np.lexsort(runs.T[::-1])
         runs, count = runs[order], count[order]
         new = np.flatnonzero(np.concatenate(([True], (runs[1:] != runs[:-1]).any(axis=1)))[:len(runs)])

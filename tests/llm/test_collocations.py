@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -101,3 +102,15 @@ def test_automaton_keeps_runs_and_shares_endings():
     assert got == want
     twice = Automaton.of(np.array([[1, 3, 4, 0], [2, 3, 4, 0]]), np.array([7, 7]))
     assert len(twice.edges) == 4
+
+
+def test_merging_holds_runs_twice_at_most():
+    tracemalloc.start()
+    try:
+        gathered = Runs(6)
+        for seed in range(4):
+            gathered.add(np.random.default_rng(seed).integers(1, 1 << 40, (50_000, 6)), np.ones(50_000, np.int64))
+        runs, _ = gathered.merge()
+        assert tracemalloc.get_traced_memory()[1] < 2.8 * runs.nbytes
+    finally:
+        tracemalloc.stop()
