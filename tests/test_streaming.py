@@ -22,6 +22,7 @@ from netgauge.streaming import (
     start_replay_ingest,
     start_weekday_summary,
 )
+from netgauge.streaming.jobs import expect_small_files
 from tests.helpers import raw_rows
 from tests.oracle import assert_frames_close
 
@@ -310,3 +311,11 @@ def test_consumed_files_are_deleted_only_where_asked(spark, scratch_dir):
         query.stop()
         assert os.path.exists(f"{run}/landing/0.json") != delete
         assert sorted(r.isp for r in spark.read.parquet(f"{run}/raw").collect()) == ["provider 0", "provider 1", "provider 2"]
+
+
+def test_streams_of_files_use_few_tasks_unless_told_otherwise(spark):
+    listing, opening = "spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes"
+    session = spark.newSession()
+    session.conf.set(listing, "5")
+    expect_small_files(session)
+    assert (session.conf.get(listing), session.conf.get(opening)) == ("5", "65536")
