@@ -84,6 +84,24 @@ def test_finds_long_items(spark):
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(i, i) for i in range(20)]
 
 
+def test_all_documents_shape_the_latent_space(spark):
+    """Ids say nothing about texts, so they can't change a similarity.  All texts are invented for the test."""
+    r = random.Random(12)
+    vocabulary = ["".join(r.choices("abcdefghijklmn", k=r.randint(3, 9))) for _ in range(1500)]
+    text = lambda n: " ".join(r.choices(vocabulary, k=n))
+    items = [(i, text(20)) for i in range(40)]
+    texts = [f"{text(12)} {items[i][1] if i < 40 else ''}" for i in range(12_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for shift in (0, 1_000_000):
+        docs = spark.createDataFrame([(i + shift, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        rows = benchmark_leaks(docs, benchmark, rank=24).collect()
+        found.append({(row.doc_id - shift, row.item_id): row.cosine for row in rows})
+    assert len(found[0]) >= 30
+    assert found[0].keys() == found[1].keys()
+    assert all(abs(found[0][pair] - found[1][pair]) < 1e-3 for pair in found[0])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words stand here")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
