@@ -62,7 +62,9 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch["text"]):
             found = words(block)
             text = np.repeat(np.arange(len(block)), np.diff(found.offsets))
-            total += np.bincount(np.unique(text << _BITS | _cells(found)) & ((1 << _BITS) - 1), minlength=len(total))
+            # Much faster than np.unique here.
+            every = np.sort(text << _BITS | _cells(found))
+            total += np.bincount(every[np.diff(every, prepend=-1) > 0] & ((1 << _BITS) - 1), minlength=len(total))
     held = np.flatnonzero(total)
     yield pa.record_batch([pa.array(held), pa.array(total[held])], names=["cell", "n"])
 
