@@ -7,10 +7,13 @@
    very many documents gives one match for each of them and not all pairs.  Long
    seeds lead to a document that holds a passage whole, even where others hold
    its parts.
-3. The matches between two documents are joined into chains that run forward in
+3. A long seed may go on in another way in its first holder than in later ones.  There
+   every run of ``least_words`` words around it is matched with the first document that
+   holds that whole run, so no unchanged passage is missed.
+4. The matches between two documents are joined into chains that run forward in
    both.  A match adds its words, a gap costs some; a Fenwick tree over the
    second document's places finds the best chain to go on from.
-4. Each chain is aligned word by word: over its gaps, and outwards from its ends.
+5. Each chain is aligned word by word: over its gaps, and outwards from its ends.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.words import Block, blocks, runs, text_bytes, words
+from netgauge.llm.graph import store
+from netgauge.llm.words import Block, blocks, mix, places, runs, text_bytes, words
 
 _SEED = 5
 _ONE_IN = np.uint64(5)
@@ -39,8 +43,13 @@ def _long_run(least_words: int) -> int:
     return max(least_words - _WINDOW + 1, _SEED)
 
 
-def seeds(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen seeds of a block: hash, text, and twice the word of the text where each begins, plus one if it is long."""
+def seeds(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen seeds of a block: hash, text, place and surroundings.
+
+    The place is twice the word of the text where a seed begins, plus one if it is long.
+    The surroundings of a long seed are a hash of the windows that chose it.  Its lowest
+    byte says how many words before the seed the first one begins, and how many follow it.
+    """
     found = words(block)
     size = np.diff(found.offsets)
     text = np.repeat(np.arange(len(block)), size)
@@ -58,11 +67,18 @@ def seeds(block: Block, least_words: int) -> tuple[np.ndarray, np.ndarray, np.nd
         least = np.minimum(least[:-step], least[step:])
         have += step
     room = np.repeat(found.offsets[1:], size) - np.arange(len(value))
-    place = np.unique((least[room[:len(least)] >= long_run + _WINDOW - 1] & low).astype(np.int64))
+    window = np.flatnonzero(room[:len(least)] >= long_run + _WINDOW - 1)
+    owner = (least[window] & low).astype(np.int64)
+    place, at = np.unique(owner, return_index=True)
+    first, last = window[at], window[np.append(at[1:], len(window))[:len(at)] - 1]
+    spread = ((place - first) << 4 | (last - first)).astype(np.uint64)
+    whole_run = runs(found.hash, found.offsets, long_run + _WINDOW - 1)[0]
+    around = mix(whole_run[first] ^ mix(whole_run[last] + spread)) & ~np.uint64(255) | spread
 
     every = np.concatenate((chosen, place))
     at = 2 * (every - found.offsets[text[every]]) + (np.arange(len(every)) >= len(chosen))
-    return np.concatenate((short[chosen], value[place])), text[every], at
+    around = np.concatenate((np.zeros(len(chosen), np.uint64), around))
+    return np.concatenate((short[chosen], value[place])), text[every], at, around
 
 
 def _seed_rows(least_words: int):
@@ -70,9 +86,30 @@ def _seed_rows(least_words: int):
         for batch in batches:
             key, rank = batch["row_key"].to_numpy(), batch["rank"].to_numpy()
             for block in blocks(batch["text"]):
-                value, text, place = seeds(block, least_words)
+                value, text, place, around = seeds(block, least_words)
                 yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(rank[text + block.first]),
-                                       pa.array(key[text + block.first]), pa.array(place.astype(np.int32))],
+                                       pa.array(key[text + block.first]), pa.array(place.astype(np.int32)), pa.array(around.view(np.int64))],
+                                      names=["seed", "rank", "row_key", "place", "around"])
+
+    return run
+
+
+def _window_rows(least_words: int):
+    """The windows that chose the listed long seeds, each as a seed of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, rank = batch["row_key"].to_numpy(), batch["rank"].to_numpy()
+            for block in blocks(batch["text"]):
+                found = words(block)
+                value = runs(found.hash, found.offsets, _long_run(least_words) + _WINDOW - 1)[0]
+                spots = batch["spots"].slice(block.first, len(block))
+                spot = spots.flatten().to_numpy()
+                length = (spot & 15) + 1
+                text = np.repeat(np.repeat(np.arange(len(block)), spots.value_lengths().to_numpy()), length)
+                window = places((spot >> 9) - (spot >> 4 & 15), length)
+                yield pa.record_batch([pa.array(value[found.offsets[text] + window].view(np.int64)), pa.array(rank[text + block.first]),
+                                       pa.array(key[text + block.first]), pa.array((2 * window + 1).astype(np.int32))],
                                       names=["seed", "rank", "row_key", "place"])
 
     return run
@@ -258,14 +295,32 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _passages(texts: DataFrame, least_words: int, alike: float) -> DataFrame:
     rank = F.coalesce("id", F.lit(_LAST)).alias("rank")
-    every = texts.select("row_key", rank, "text").mapInArrow(_seed_rows(least_words), "seed long, rank long, row_key long, place int")
+    every = texts.select("row_key", rank, "text").mapInArrow(
+        _seed_rows(least_words), "seed long, rank long, row_key long, place int, around long")
     # The same rows on both sides, so that one exchange serves the first holders and the join.
-    every = every.where("seed is not null and rank is not null and row_key is not null and place is not null").repartition("seed")
-    firsts = every.groupBy("seed").agg(F.min(F.struct("rank", "row_key", "place")).alias("first"), F.max("rank").alias("last"))
+    every = every.where("seed is not null and rank is not null and row_key is not null and place is not null and around is not null").repartition("seed")
+    firsts = every.groupBy("seed").agg(F.min(F.struct("rank", "row_key", "place", "around")).alias("first"), F.max("rank").alias("last"),
+                                       (F.count("*") > 2).alias("several"))
+    firsts = firsts.where("first.rank < last").select("seed", "first", "several")
+    both_places = F.expr("shiftleft(bigint(first.place), 32) + place").alias("places")
+    # With the first holder's windows, those that it holds too lead to it and to no later document.
+    spot = F.expr("case when several and (rank = first.rank or around <> first.around) then shiftleft(bigint(place), 8) + (around & 255) end")
+    held = every.join(firsts.hint("shuffle_hash"), "seed").select(
+        "row_key", F.col("first.row_key").alias("source_key"), both_places, F.expr("rank > first.rank").alias("later"),
+        F.when(F.expr("place % 2 = 1"), spot).alias("spot"))
+    held = store(held.where("later or spot is not null"), "shared-seeds")
+
+    spots = held.where("spot is not null").groupBy("row_key").agg(F.collect_set("spot").alias("spots"))
+    windows = spots.join(texts, "row_key").select("row_key", rank, "text", "spots").mapInArrow(
+        _window_rows(least_words), "seed long, rank long, row_key long, place int")
+    windows = windows.where("seed is not null and rank is not null and row_key is not null and place is not null").repartition("seed")
+    firsts = windows.groupBy("seed").agg(F.min(F.struct("rank", "row_key", "place")).alias("first"), F.max("rank").alias("last"))
     firsts = firsts.where("first.rank < last").select("seed", "first")
-    matches = every.join(firsts.hint("shuffle_hash"), "seed").where("rank > first.rank")
-    pairs = matches.groupBy("row_key", F.col("first.row_key").alias("source_key")).agg(
-        F.collect_set(F.expr("shiftleft(bigint(first.place), 32) + place")).alias("places"))
+    whole = windows.join(firsts.hint("shuffle_hash"), "seed").where("rank > first.rank").select(
+        "row_key", F.col("first.row_key").alias("source_key"), both_places)
+
+    matches = held.where("later").select("row_key", "source_key", "places").union(whole)
+    pairs = matches.groupBy("row_key", "source_key").agg(F.collect_set("places").alias("places"))
     chained = pairs.mapInArrow(_chain_rows(least_words), "row_key long, source_key long, chains array<array<int>>")
 
     # Both joins take the same columns of the texts, so that one exchange serves them.
@@ -287,8 +342,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``least_words`` words, of which at least the share ``alike`` matches the
     source in order.  The source is the document with the smallest id that holds
     the passage's seeds, so the first holder of a passage has no row for it.
-    A passage is found by several runs of five unchanged words; one whose changes
-    leave few such runs can be missed.
+    Every run of ``least_words`` unchanged words (20 at least) that an earlier document
+    holds lies in a passage found.  A passage with words changed is found by several runs
+    of five unchanged ones; it can be missed where few are left or where yet earlier
+    documents hold them.
 
     Null, empty and short texts have no passages.  A row without an id comes
     after all others; rows with equal ids are not compared.  Repeated rows each

@@ -109,6 +109,19 @@ def test_finds_whole_copies_whose_halves_stand_in_earlier_texts(spark):
     assert sorted((p.doc_id, p.source_id, p.n_words) for p in found) == [(3000 + i, 2000 + i, 60) for i in range(60)]
 
 
+def test_finds_copies_where_earlier_texts_hold_nearly_all_of_them(spark):
+    r = random.Random(8)
+    text = lambda n: [f"w{r.randrange(20_000)}" for _ in range(n)]
+    rows = []
+    for i in range(40):
+        passage = text(50)
+        # Each part is too short to be a passage, and together they hold every seed of the whole.
+        for step, part in enumerate((passage[:46], passage[4:], passage[2:48], passage, passage)):
+            rows.append((1000 * step + i, " ".join(text(20) + part + text(20))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((p.doc_id, p.source_id, p.n_words) for p in found) == [(4000 + i, 3000 + i, 50) for i in range(40)]
+
+
 def test_very_long_texts_and_distant_beginnings(spark):
     r = random.Random(7)
     words = [f"w{r.randrange(50_000)}" for _ in range(60_000)]
