@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from netgauge.llm.words import Block, blocks, byte_runs, gather, mix
 
 _LEAD = 20
+# Anchors are exchanged by five bytes of their hash, as the zeros above them take no room.
+# Anchors that fall together only become suffixes, whose bytes are then compared.
+_ANCHOR = np.uint64((1 << 40) - 1)
 _PIECE = 100_000
 _LAST = (1 << 63) - 1
 _SAMPLED = 64
@@ -77,8 +80,9 @@ def _anchor_rows(length: int):
             key = batch["row_key"].to_numpy()
             for block in blocks(batch["text"]):
                 place, _, _, value = anchors(block, length)
-                yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(key[_owner(block, place) + block.first])],
-                                      names=["anchor", "row_key"])
+                # In this order the zeros of an anchor meet those at the start of the next row.
+                yield pa.record_batch([pa.array(key[_owner(block, place) + block.first]), pa.array((value & _ANCHOR).view(np.int64))],
+                                      names=["row_key", "anchor"])
 
     return run
 
@@ -118,7 +122,7 @@ def _suffix_rows(length: int, splitters: np.ndarray):
             for block in blocks(batch["text"], 1 << 20):
                 place, first, last, value = anchors(block, length)
                 shared = batch["shared"].slice(block.first, len(block)).flatten().to_numpy().view(np.uint64)
-                own = np.isin(value, shared)
+                own = np.isin(value & _ANCHOR, shared)
                 place, first, last = place[own], first[own], last[own]
                 row = _owner(block, place)
                 data = np.ascontiguousarray(block.data)
@@ -335,7 +339,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # All joins below are on row_key and take the same columns, so that one
     # exchange of the texts serves the anchors, the suffixes and the cut.
     originals = texts.join(copies.select("row_key"), "row_key", "left_anti").select("id", "row_key", "text")
-    every = originals.mapInArrow(_anchor_rows(length), "anchor long, row_key long")
+    every = originals.mapInArrow(_anchor_rows(length), "row_key long, anchor long")
     every = every.where("anchor is not null and row_key is not null").repartition("anchor")
     shared = every.groupBy("anchor").agg(F.min("row_key").alias("x"), F.max("row_key").alias("y")).where("x < y").select("anchor")
     shared = every.join(shared.hint("shuffle_hash"), "anchor").groupBy("row_key").agg(F.collect_set("anchor").alias("shared"))

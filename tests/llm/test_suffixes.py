@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
-from netgauge.llm.suffixes import _repeats, remove_repeats
+from netgauge.llm.suffixes import _anchor_rows, _repeats, remove_repeats
 
 SCHEMA = "doc_id long, text string, lead string, rank long"
 
@@ -102,6 +103,20 @@ def test_suffixes_under_a_lead_of_several_buckets_are_compared_again():
     assert all(len(p) == 4 and len(set(p)) == 1 for p in places.values())
 
 
+def test_anchors_take_five_bytes_each():
+    texts = pa.array([t for _, t in made_up_texts(4)])
+    batch = pa.record_batch([pa.array(range(len(texts))), texts], names=["row_key", "text"])
+    values = [v for rows in _anchor_rows(50)(iter([batch])) for v in rows["anchor"].to_pylist()]
+    assert values and 0 <= min(values) and max(values) < 1 << 40
+
+
+def test_anchors_that_fall_together_change_nothing(spark, monkeypatch):
+    # Sixteen values for all anchors, so that nearly every text shares each with others.
+    monkeypatch.setattr("netgauge.llm.suffixes._ANCHOR", np.uint64(15))
+    rows = made_up_texts(5)
+    assert result(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)) == brute_force(rows)
+
+
 def test_empty_table_and_repeated_ids(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
     text = "a text of over fifty bytes that appears under one id twice, and once without an id"
