@@ -6,7 +6,9 @@ hold a common shingle among their first (1 - t) * n.  That must be true of
 *every* global order, so the join finds candidates by the prefixes of one
 order and keeps those whose prefixes meet in further orders too, before it
 counts any full intersection.  Before texts are fetched, pairs also pass a bound:
-shingle counts in a few cells say how many shingles two sets share at most.
+each set has one bit for each of many cells, which says whether it holds an odd number
+of shingles there.  Where the bits of two sets differ, the sets do too, so counting
+those bits says in how many shingles two sets differ at least.
 
 All orders put rare shingles first.  How often a shingle occurs is read from a
 table of counters of fixed size, summed over the whole corpus; an inexact count
@@ -39,7 +41,7 @@ LEADERS = 4
 # With how many leaders a set is compared in one turn.
 CHOSEN = 3
 _SLICES = 64
-_SIGNATURE_CELLS = 128
+_SIGNATURE_CELLS = 1024
 _TILE_ROWS = 1024
 
 
@@ -73,10 +75,24 @@ def _cells(own: np.ndarray) -> np.ndarray:
     return (own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def _signature(own: np.ndarray) -> bytes | None:
-    """How many shingles fall into each of a few cells; None if one holds too many to store."""
-    counts = np.bincount((own & np.uint64(_SIGNATURE_CELLS - 1)).astype(np.int64), minlength=_SIGNATURE_CELLS)
-    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+def _signature(own: np.ndarray) -> bytes:
+    """One bit for each cell: whether an odd number of shingles falls into it.
+
+    There are at least four times as many cells as shingles, so few of them meet.
+    """
+    cells = max(_SIGNATURE_CELLS, 1 << (4 * len(own)).bit_length())
+    counts = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits(counts & 1).tobytes()
+
+
+def _folded(signature: bytes, size: int = _SIGNATURE_CELLS // 8) -> np.ndarray:
+    """The signature that the same set has with fewer cells, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(np.frombuffer(signature, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def _near(differ: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``total`` shingles together that differ in so many may be similar enough."""
+    return (100 + percent) * (total - differ) >= 2 * percent * total
 
 
 def _describe(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -94,17 +110,19 @@ def _describe(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 cells, times = np.unique(_cells(np.concatenate(sets)), return_counts=True)
                 counts[cells] += times.astype(np.int32)
             yield pa.record_batch([batch["row_key"], batch["id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                                   pa.array(signatures, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=_DESCRIBED)
+                                   pa.array(signatures, pa.binary()), pa.array([_folded(v).tobytes() for v in signatures], pa.binary()),
+                                   pa.nulls(len(sizes), pa.int32())], names=_DESCRIBED)
         none = pa.nulls(_SLICES, pa.int64())
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
-        yield pa.record_batch([none, none, none, none, pa.array(parts, pa.binary()), pa.array(range(_SLICES), pa.int32())],
+        yield pa.record_batch([none, none, none, none, pa.array(parts, pa.binary()), pa.nulls(_SLICES, pa.binary()),
+                               pa.array(range(_SLICES), pa.int32())],
                               names=_DESCRIBED)
 
     return run
 
 
-_DESCRIBED = ["row_key", "id", "n", "set_id", "counts", "slice"]
-_DESCRIBED_TYPE = "row_key long, id long, n long, set_id long, counts binary, slice int"
+_DESCRIBED = ["row_key", "id", "n", "set_id", "counts", "brief", "slice"]
+_DESCRIBED_TYPE = "row_key long, id long, n long, set_id long, counts binary, brief binary, slice int"
 
 
 def _add_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,18 +195,16 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_link(percent: int) -> Callable:
-    """Drop pairs that even the best match of their cells leaves below the threshold."""
+    """Drop pairs whose signatures differ too much for sets above the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stay = []
-            for x, y, n in zip(batch["a_signature"], batch["b_signature"], batch["total"].to_pylist()):
-                if x.is_valid and y.is_valid:
-                    most = np.minimum(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
-                    stay.append((100 + percent) * int(most.sum(dtype=np.int64)) >= percent * n)
-                else:
-                    stay.append(True)
-            yield batch.select(["a", "b"]).filter(pa.array(stay, pa.bool_()))
+            differ = []
+            for x, y in zip(batch["a_signature"].to_pylist(), batch["b_signature"].to_pylist()):
+                size = min(len(x), len(y))
+                differ.append(int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64)))
+            stay = _near(np.array(differ, dtype=np.int64), batch["total"].to_numpy(), percent)
+            yield batch.select(["a", "b", "a_key", "b_key"]).filter(pa.array(stay))
 
     return run
 
@@ -197,7 +213,7 @@ def _apart(percent: int) -> Callable:
     """Likely pairs of sets under one shingle whose labels still differ, tile by tile.
 
     A pair stays if sizes and places leave room for enough common shingles behind the
-    one at hand, which may be the first that both prefixes share, and so do the cells.
+    one at hand, which may be the first that both prefixes share, and so do the signatures.
     """
 
     def likely(tile: pa.Table) -> pa.RecordBatch:
@@ -211,15 +227,9 @@ def _apart(percent: int) -> Callable:
             pair &= part[:, None] != part
         a, b = np.nonzero(pair)
         if len(a):
-            signature = tile["signature"].combine_chunks()
-            full = b"\xff" * _SIGNATURE_CELLS  # a set without a signature may share all
-            cells = np.frombuffer(b"".join(v.as_py() or full for v in signature), np.uint8).reshape(len(own), -1)
-            known = signature.is_valid().to_numpy(zero_copy_only=False)
-            stay = []
-            for at in range(0, len(a), 65536):
-                i, j = a[at:at + 65536], b[at:at + 65536]
-                most = np.minimum(cells[i], cells[j]).sum(axis=1, dtype=np.int64)
-                stay.append(((100 + percent) * most >= percent * total[i, j]) | ~(known[i] & known[j]))
+            bits = np.frombuffer(b"".join(tile["brief"].to_pylist()), np.uint64).reshape(len(own), -1)
+            stay = [_near(np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64), total[i, j], percent)
+                    for i, j in ((a[at:at + 65536], b[at:at + 65536]) for at in range(0, len(a), 65536))]
             a, b = a[np.concatenate(stay)], b[np.concatenate(stay)]
         return pa.record_batch([pa.array(own[a]), pa.array(own[b])], names=["a", "b"])
 
@@ -296,36 +306,44 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     members = held.select("set_id").distinct()
     known = keep(described.where("slice is null").join(members, "set_id").groupBy("set_id").agg(
-        F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("counts").alias("signature")))
-    member_texts = only_with(texts.select("row_key", "text"), known, "row_key")
-    member_texts = store(member_texts.join(known.select("row_key", "set_id"), "row_key").select("set_id", "text"), "texts-to-compare")
+        F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("counts").alias("signature"), F.first("brief").alias("brief")))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-            for end in ("a", "b"):
-                pairs = pairs.join(table.select(*(F.col(c).alias(end if c == "set_id" else f"{end}_{c}")
-                                                  for c in table.columns)), end)
-            return pairs
-
-        signed = with_both(pairs, known.select("set_id", "n", "signature"))
-        likely = signed.select("a", "b", "a_signature", "b_signature", (F.col("a_n") + F.col("b_n")).alias("total"))
-        likely = keep(likely.mapInArrow(_may_link(percent), "a long, b long"))
-        needed = likely.select(F.explode(F.array("a", "b")).alias("set_id"))
-        return with_both(likely, only_with(member_texts, needed, "set_id")).mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
+        ends = only_with(known, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), "set_id")
+        for end in ("a", "b"):
+            pairs = pairs.join(ends.select(F.col("set_id").alias(end), F.col("row_key").alias(f"{end}_key"),
+                                            F.col("n").alias(f"{end}_n"), F.col("signature").alias(f"{end}_signature")), end)
+        likely = pairs.select("a", "b", "a_key", "b_key", "a_signature", "b_signature", (F.col("a_n") + F.col("b_n")).alias("total"))
+        likely = keep(likely.mapInArrow(_may_link(percent), "a long, b long, a_key long, b_key long"))
+        # Only these texts leave their place; of repeated rows one is enough.
+        needed = only_with(texts.select("row_key", "text"), likely.select(F.explode(F.array("a_key", "b_key")).alias("row_key")), "row_key")
+        needed = needed.dropDuplicates(["row_key"])
+        for end in ("a", "b"):
+            likely = likely.join(needed.select(F.col("row_key").alias(f"{end}_key"), F.col("text").alias(f"{end}_text")), f"{end}_key")
+        return likely.select("a", "b", "a_text", "b_text").mapInArrow(_similar(shingle_words, percent, widths), "a long, b long")
 
     # Equal labels mean that links join two sets; different ones are still open.
     labels, links = known.select("set_id", F.col("set_id").alias("label")), []
+    tested = keep(known.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0))
+    # Sizes and places must leave room for enough common shingles from the one at hand on.
+    n, place = ([F.expr(part.format(spot)) for spot in ("spot", "lead.spot")] for part in ("shiftright({}, 32)", "({} & 4294967295)"))
+    room = (percent * F.greatest(*n) <= 100 * F.least(*n)) & (
+        percent * (n[0] + n[1]) <= (100 + percent) * F.least(n[0] - place[0], n[1] - place[1]))
     for turn in range(LEADERS):
         open_ = held.join(labels, "set_id").repartition("shingle")
-        lead = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label"))
-        leads = open_.groupBy("shingle").agg(lead.alias("lead"), F.min("label").alias("x"), F.max("label").alias("y"))
+        lead = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "label", "spot"))
+        leads = open_.groupBy("shingle").agg(lead.alias("lead"), F.min("label").alias("x"), F.max("label").alias("y"), (F.count("*") == 2).alias("two"))
         # Where all labels under a shingle are equal, they stay so: it is done with.
-        open_ = store(open_.join(leads.where("x < y").select("shingle", "lead"), "shingle"), "open-shingles")
-        held = open_.select("shingle", "set_id", "spot")
+        open_ = store(open_.join(leads.where("x < y").select("shingle", "lead", "two"), "shingle"), "open-shingles")
+        # The only pair under a shingle is compared at once, which settles that shingle.
+        held = open_.where("not two").select("shingle", "set_id", "spot")
         # A set may meet another leader under each shingle; those it meets most often are the likeliest copies.
-        met = open_.where("label <> lead.label").groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
-        best = F.slice(F.sort_array(F.collect_list(F.struct("times", "a")), False), 1, CHOSEN)
-        found = keep(linked(met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")))
+        met = open_.where("label <> lead.label").where(room).groupBy(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).agg(
+            F.max("two").alias("two"), F.count("*").alias("times")).join(tested, ["a", "b"], "left_anti")
+        best = F.filter(F.sort_array(F.collect_list(F.struct("times", "a", "two")), False), lambda v, i: v["two"] | (i < CHOSEN))
+        pairs = keep(met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b"))
+        tested = tested.union(pairs).union(pairs.select("b", "a"))
+        found = keep(linked(pairs))
         links.append(found)
         moved = found.join(labels, F.col("a") == F.col("set_id")).groupBy("b").agg(F.min("label").alias("moved"))
         labels = keep(labels.join(moved, F.col("set_id") == F.col("b"), "left").select(
@@ -338,14 +356,14 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # cut into parts, and each two parts are compared in a tile of their own.
     grouped = held.join(labels, "set_id")
     still = grouped.groupBy("shingle").agg(F.ceil(F.count("*") / (_TILE_ROWS // 2)).alias("parts"), F.min("label").alias("x"), F.max("label").alias("y"))
-    rest = grouped.join(still.where("x < y").select("shingle", "parts"), "shingle").join(known.select("set_id", "signature"), "set_id")
+    rest = grouped.join(still.where("x < y").select("shingle", "parts"), "shingle").join(known.select("set_id", "brief"), "set_id")
     rest = rest.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).select(
-        "shingle", "set_id", "label", "signature", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+        "shingle", "set_id", "label", "brief", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
         F.expr("shiftright(spot, 32)").alias("n"), F.expr("spot & 4294967295").alias("place"))
     tile = ["shingle", "low", "high"]
     rest = rest.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
     pairs = rest.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_apart(percent), "a long, b long")
-    links.append(keep(linked(pairs.distinct())))
+    links.append(keep(linked(keep(pairs.distinct().join(tested, ["a", "b"], "left_anti")))))
     whole = connected_components(reduce(DataFrame.union, links))
 
     labelled = rows.join(whole, F.col("set_id") == F.col("node"), "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from netgauge.llm import jaccard
 from netgauge.llm.graph import connected_components
 from netgauge.llm.jaccard import jaccard_groups
 
@@ -82,6 +83,26 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert got == sorted([(3, 3, 3), (3, 3, 3), (None, 3, 3), (None, 2, None)], key=str)
 
 
+def test_texts_just_below_the_threshold_do_not_become_all_pairs(spark, monkeypatch):
+    # Invented texts: each is the same 200 words with four of them changed, so any two are two thirds alike.
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(80):
+        changed = random.Random(i).sample(range(5, 195, 6), 4)
+        rows.append((i, " ".join(f"x{i}" if at in changed else word for at, word in enumerate(base))))
+    counts, keep = [], jaccard.keep
+
+    def counted(df):
+        kept = keep(df)
+        if df.columns[:2] == ["a", "b"]:
+            counts.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(jaccard, "keep", counted)
+    assert sorted(map(tuple, jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == brute_force(rows)
+    assert sum(counts) <= jaccard.LEADERS * jaccard.CHOSEN * len(rows) + 200, counts
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
