@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netgauge.llm.graph import store
+from netgauge.llm.graph import keep, only_with, store
 from netgauge.llm.words import Block, blocks, mix, places, runs, text_bytes, words
 
 _SEED = 5
@@ -310,8 +310,9 @@ def _passages(texts: DataFrame, least_words: int, alike: float) -> DataFrame:
         F.when(F.expr("place % 2 = 1"), spot).alias("spot"))
     held = store(held.where("later or spot is not null"), "shared-seeds")
 
-    spots = held.where("spot is not null").groupBy("row_key").agg(F.collect_set("spot").alias("spots"))
-    windows = spots.join(texts, "row_key").select("row_key", rank, "text", "spots").mapInArrow(
+    # Here and below, texts that aren't needed stay where they are.
+    spots = keep(held.where("spot is not null").groupBy("row_key").agg(F.collect_set("spot").alias("spots")))
+    windows = spots.join(only_with(texts, spots, "row_key"), "row_key").select("row_key", rank, "text", "spots").mapInArrow(
         _window_rows(least_words), "seed long, rank long, row_key long, place int")
     windows = windows.where("seed is not null and rank is not null and row_key is not null and place is not null").repartition("seed")
     firsts = windows.groupBy("seed").agg(F.min(F.struct("rank", "row_key", "place")).alias("first"), F.max("rank").alias("last"))
@@ -321,8 +322,9 @@ def _passages(texts: DataFrame, least_words: int, alike: float) -> DataFrame:
 
     matches = held.where("later").select("row_key", "source_key", "places").union(whole)
     pairs = matches.groupBy("row_key", "source_key").agg(F.collect_set("places").alias("places"))
-    chained = pairs.mapInArrow(_chain_rows(least_words), "row_key long, source_key long, chains array<array<int>>")
+    chained = keep(pairs.mapInArrow(_chain_rows(least_words), "row_key long, source_key long, chains array<array<int>>"))
 
+    texts = only_with(texts, chained.select(F.explode(F.array("row_key", "source_key")).alias("row_key")), "row_key")
     # Both joins take the same columns of the texts, so that one exchange serves them.
     own = chained.join(texts, "row_key").select(F.col("row_key").alias("own_key"), "source_key", "chains",
                                                 F.col("text").alias("own"), F.col("id").alias("own_id"))
@@ -383,7 +385,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = _passages(_keyed(docs, id_col, text_col), least_words, alike)
     ranges = found.groupBy("row_key").agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) + end")).alias("ranges"))
     key = F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)).alias("row_key")
-    rows = docs.select(key, F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text")).join(ranges, "row_key", "left")
+    others = F.struct(*(c for c in docs.columns if c != text_col)).alias("row")
+    rows = docs.select(key, others, F.col(text_col).alias("text")).join(ranges, "row_key", "left")
     cut = rows.select("row", "text", "ranges").mapInArrow(_cut, rows.select("row", "text", "ranges").schema)
     return cut.select(*(F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 
@@ -127,3 +128,11 @@ def test_very_long_texts_and_distant_beginnings(spark):
     words = [f"w{r.randrange(50_000)}" for _ in range(60_000)]
     df = spark.createDataFrame([(1, " ".join(words)), (2, "new " + " ".join(words))], "doc_id long, text string")
     assert [(p.start, p.n_words) for p in repeated_passages(df).collect()] == [(4, 60_000)]
+
+
+def test_rows_carry_their_text_once_while_passages_are_cut(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    cut = without_repeated_passages(spark.createDataFrame([(1, text, "a", 0), (2, text, "b", 1)], SCHEMA))
+    assert sorted(map(tuple, cut.collect())) == [(1, text, "a", 0), (2, "", "b", 1)]
+    structs = re.findall(r"struct\(([^()]*)\) AS row#", cut._jdf.queryExecution().optimizedPlan().toString())
+    assert structs and not any("text" in fields for fields in structs)
