@@ -5,7 +5,9 @@ Here each shard of the texts is summed up first, in three steps:
 
 1. Words and pairs of neighbours are counted in a fixed number of cells, several to
    a cell.  A cell's count is never below that of anything in it, so what stands in
-   a small cell is rare, and so is every longer run that holds it.
+   a small cell is rare, and so is every longer run that holds it.  Runs of three words
+   whose pairs may be frequent are counted the same way: in a large corpus most pairs
+   are, while few of the runs that they chain up to stand anywhere again.
 2. At each word begins the longest run, up to five words, that may still be
    frequent.  A shard sorts its runs and builds a weighted acyclic automaton of them:
    each path spells a run, each edge carries how often the runs through it stand in
@@ -77,6 +79,19 @@ def _pairs(code: np.ndarray) -> np.ndarray:
     return mix(code[:-1] * np.uint64(_BASE) + code[1:])
 
 
+def _threes(code: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One hash for each run of three words that begins at ``at``."""
+    return mix(mix(code[at] * np.uint64(_BASE) + code[at + 1]) * np.uint64(_BASE) + code[at + 2])
+
+
+def _row_hash(rows: np.ndarray) -> np.ndarray:
+    """One hash for each row of 64-bit numbers."""
+    value = np.zeros(len(rows), np.uint64)
+    for column in rows.view(np.uint64).T:
+        value = mix(value * np.uint64(_BASE) + column)
+    return value
+
+
 def _cell(value: np.ndarray) -> np.ndarray:
     return (value >> np.uint64(64 - _CELL_BITS)).astype(np.uint32)
 
@@ -103,8 +118,18 @@ def _languages(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray
     return names, number, own[number]
 
 
-def _count_cells(least: int):
-    """The cells of all words and pairs, by range; each at most ``least`` times from one block of them."""
+def _may_go_on(found: Pieces, full: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a word, a pair and a run of three begins that may be frequent by its words and pairs."""
+    word = _is_full(full, found.code)
+    pair = np.append(_is_full(full, _pairs(found.code)) & (found.left[:-1] > 1) & word[:-1] & word[1:], False)
+    return word, pair, np.append(pair[:-1] & pair[1:], False)
+
+
+def _count_cells(least: int, full: np.ndarray | None = None):
+    """The cells of all words and pairs, by range; each at most ``least`` times from one block of them.
+
+    With ``full``, the cells of the runs of three words that may be frequent by it.
+    """
 
     def packed(cells: np.ndarray, words: int) -> pa.RecordBatch:
         cell, times = np.unique(cells, return_counts=True)
@@ -123,9 +148,14 @@ def _count_cells(least: int):
             _, _, language = _languages(batch)
             for block in blocks(batch["text"]):
                 found = pieces(block, language[block.first:block.first + len(block)])
-                pair = _pairs(found.code)[found.left[:-1] > 1] if len(found.code) else found.code
-                waiting += [_cell(found.code), _cell(pair)]
-                size, words = size + len(found.code) + len(pair), words + len(found.code)
+                if not len(found.code):
+                    continue
+                if full is None:
+                    values = np.concatenate([found.code, _pairs(found.code)[found.left[:-1] > 1]])
+                else:
+                    values = _threes(found.code, np.flatnonzero(_may_go_on(found, full)[2]))
+                waiting.append(_cell(values))
+                size, words = size + len(values), words + len(found.code)
                 if size >= _CELLS_AT_ONCE:
                     yield packed(np.concatenate(waiting), words)
                     waiting, size, words = [], 0, 0
@@ -149,12 +179,17 @@ def _full_cells(least: int):
 
 
 class Runs:
-    """Distinct runs of words with their counts, gathered block by block."""
+    """Distinct runs of words with their counts, gathered block by block.
 
-    def __init__(self, longest: int) -> None:
+    With ``in_order=False`` runs come in any order, which takes one sort instead of one
+    for each word.  A run can then be there twice in the rare case that hashes collide.
+    """
+
+    def __init__(self, longest: int, in_order: bool = True) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.waiting = 0
         self.longest = longest
+        self.in_order = in_order
 
     def add(self, runs: np.ndarray, count: np.ndarray) -> None:
         self.parts.append((runs, count))
@@ -163,11 +198,11 @@ class Runs:
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        """All runs in order, each once."""
+        """All runs gathered so far, each once."""
         runs = np.concatenate([r for r, _ in self.parts] or [np.zeros((0, self.longest), np.int64)])
         count = np.concatenate([c for _, c in self.parts] or [np.zeros(0, np.int64)])
         self.parts = []
-        order = np.lexsort(runs.T[::-1])
+        order = np.lexsort(runs.T[::-1]) if self.in_order else np.argsort(_row_hash(runs))
         runs, count = runs[order], count[order]
         new = np.flatnonzero(np.concatenate(([True], (runs[1:] != runs[:-1]).any(axis=1)))[:len(runs)])
         if len(new):
@@ -237,7 +272,7 @@ class Automaton:
 _SHARD = "lang string, range int, total long, words array<string>, first binary, edges binary"
 
 
-def _summed_up(full: np.ndarray, ranges: int, longest: int):
+def _summed_up(full: np.ndarray, full_threes: np.ndarray, ranges: int, longest: int):
     """One automaton for each language and range of first words of a shard."""
 
     def automata(names: list[str], runs: np.ndarray, count: np.ndarray, text_of: dict[int, str]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +296,7 @@ def _summed_up(full: np.ndarray, ranges: int, longest: int):
         names: dict[str, int] = {}
         total: dict[str, int] = {}
         text_of: dict[int, str] = {}
-        gathered = Runs(longest + 1)
+        gathered = Runs(longest + 1, in_order=False)
         for batch in batches:
             own, number, language = _languages(batch)
             known = np.array([names.setdefault(name, len(names)) for name in own], np.int64)[number]
@@ -273,13 +308,14 @@ def _summed_up(full: np.ndarray, ranges: int, longest: int):
                 code, size = found.code, len(found.code)
                 if not size:
                     continue
-                goes_on = _is_full(full, code)
-                pair = np.append(_is_full(full, _pairs(code)) & (found.left[:-1] > 1) & goes_on[1:], False)
+                goes_on, pair, three = _may_go_on(found, full)
+                at = np.flatnonzero(three)
+                three[at] = _is_full(full_threes, _threes(code, at))
                 value = np.where(goes_on, code, 0).astype(np.uint64)
                 runs = np.zeros((size, longest + 1), np.uint64)
                 runs[:, 1] = value
-                for k in range(1, longest):
-                    goes_on[:size - k] &= pair[k - 1:size - 1]
+                for k in range(1, min(longest, size)):
+                    goes_on[:size - k] &= pair[:size - 1] if k == 1 else three[k - 2:size - 2]
                     goes_on[size - k:] = False
                     runs[:size - k, k + 1] = np.where(goes_on[:size - k], code[k:], 0)
                     value = mix(value + runs[:, k + 1] * np.uint64(_BASE))
@@ -295,7 +331,7 @@ def _summed_up(full: np.ndarray, ranges: int, longest: int):
                         text_of[c] = lower[found.start[i]:found.end[i]].tobytes().decode()
             if sum(len(r) for r, _ in gathered.parts) > 4 * _RUNS_AT_ONCE:
                 yield from automata(list(names), *gathered.merge(), text_of)
-                gathered, text_of = Runs(longest + 1), {}
+                gathered, text_of = Runs(longest + 1, in_order=False), {}
         yield from automata(list(names), *gathered.merge(), text_of)
         rows = len(total)
         yield pa.record_batch(
@@ -339,12 +375,18 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     total) with the number of all words.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    cells = texts.mapInArrow(_count_cells(least), "range int, cells binary, words long")
-    cells = cells.repartition("range").sortWithinPartitions("range").mapInArrow(_full_cells(least), "range int, full binary, words long").collect()
-    # One bit for each cell: 8 MB, whatever the size of the corpus.
-    full = np.frombuffer(b"".join(bytes(row.full) for row in sorted(cells)), np.uint8)
-    ranges = 8 + sum(row.words for row in cells) // _WORDS_A_RANGE
-    shards = store(texts.mapInArrow(_summed_up(full, ranges, longest), _SHARD), "phrases")
+
+    def full_cells(*known: np.ndarray) -> tuple[np.ndarray, int]:
+        """One bit for each cell (8 MB, whatever the size of the corpus), and the number of words."""
+        cells = texts.mapInArrow(_count_cells(least, *known), "range int, cells binary, words long").repartition("range")
+        cells = cells.sortWithinPartitions("range").mapInArrow(_full_cells(least), "range int, full binary, words long").collect()
+        bits = b"".join(bytes(row.full) for row in sorted(cells))
+        return np.frombuffer(bits, np.uint8), sum(row.words for row in cells)
+
+    full, words = full_cells()
+    full_threes, _ = full_cells(full)
+    ranges = 8 + words // _WORDS_A_RANGE
+    shards = store(texts.mapInArrow(_summed_up(full, full_threes, ranges, longest), _SHARD), "phrases")
     counts = shards.where("range is not null").repartition("lang", "range").sortWithinPartitions("lang", "range").mapInArrow(
         _united(least, longest), "lang string, phrase string, size int, n long")
     counts = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

@@ -10,6 +10,7 @@ import numpy as np
 
 from netgauge.llm import collocations as mod
 from netgauge.llm.collocations import Automaton, Runs, collocations
+from netgauge.llm.graph import store
 
 
 def by_counting(rows, least, most=2000, longest=5, absorbed=100):
@@ -82,6 +83,29 @@ def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
     assert [r.score for r in collocations(counts).collect()] == [1000 * big * (10 ** 14 + 7) // ((2 * big + 1) * (big + 5))]
 
 
+def test_rare_runs_of_frequent_pairs_stay_behind(spark, monkeypatch):
+    # Invented text: each pair of eight words stands some 60 times, each run of three some 8 times.
+    text = " ".join(np.random.default_rng(1).choice(list("abcdefgh"), 4000))
+    kept = {}
+    monkeypatch.setattr(mod, "store", lambda df, label: kept.setdefault(label, store(df, label)))
+    rows = [("en", text), ("en", "x y z " * 40), (None, None)]
+    got = collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1), least=30)
+    assert sorted(map(tuple, got.collect())) == by_counting(rows, 30)
+    longer = set()
+    for row in kept["phrases"].where("range is not null").collect():
+        made = Automaton(np.frombuffer(row["first"], "<i4"), np.frombuffer(row["edges"], mod._EDGE))
+        for runs, _, _ in list(made.phrases(5))[2:]:
+            longer |= {"".join(["", *row["words"]][w] for w in run) for run in runs.tolist()}
+    assert longer == {run[:n] for run in ("xyzxy", "yzxyz", "zxyzx") for n in (3, 4, 5)}
+
+
+def test_texts_of_few_words(spark):
+    for text in ("a", "a b", "a b c", "a b c d"):
+        rows = [("en", text)]
+        docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+        assert sorted(map(tuple, collocations(docs, least=1).collect())) == by_counting(rows, 1)
+
+
 def test_automaton_keeps_runs_and_shares_endings():
     r = np.random.default_rng(5)
     gathered = Runs(4)
