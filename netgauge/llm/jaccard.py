@@ -25,9 +25,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -253,16 +255,21 @@ def _apart(percent: int) -> Callable:
 def _similar(k: int, percent: int, widths: Broadcast) -> Callable:
     """Keep pairs whose prefixes meet in every further order and whose sets are similar enough."""
 
-    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
-        for block in blocks(column):
-            yield from shingle_sets(block, k)
+    def sets_of(column: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Each text's set and its prefixes.  Pairs lie sorted by one end, so a text that
+        many pairs share stands in rows that follow each other and is read once."""
+        texts = pc.run_end_encode(column)
+        times = iter(np.diff(texts.run_ends.to_numpy(), prepend=0).tolist())
+        for block in blocks(texts.values):
+            for own in shingle_sets(block, k):
+                length = _probe_length(len(own), percent)
+                yield from repeat((own, [_ordered(own, widths.value, order)[:length] for order in range(1, ORDERS)]), next(times))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stay = []
-            for x, y in zip(sets_of(batch["a_text"]), sets_of(batch["b_text"])):
-                meet = all(len(np.intersect1d(*(_ordered(s, widths.value, order)[:_probe_length(len(s), percent)] for s in (x, y)),
-                                              assume_unique=True)) for order in range(1, ORDERS))
+            for (x, x_first), (y, y_first) in zip(sets_of(batch["a_text"]), sets_of(batch["b_text"])):
+                meet = all(len(np.intersect1d(*ends, assume_unique=True)) for ends in zip(x_first, y_first))
                 shared = len(np.intersect1d(x, y, assume_unique=True)) if meet else 0
                 stay.append(meet and (100 + percent) * shared >= percent * (len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(stay, pa.bool_()))

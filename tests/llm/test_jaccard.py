@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from netgauge.llm import jaccard
 from netgauge.llm.graph import connected_components
@@ -103,6 +107,19 @@ def test_texts_just_below_the_threshold_do_not_become_all_pairs(spark, monkeypat
     assert sum(counts) <= jaccard.LEADERS * jaccard.CHOSEN * len(rows) + 200, counts
 
 
+def test_a_text_that_many_pairs_share_is_read_once(monkeypatch):
+    hub = " ".join(f"w{i}" for i in range(200))
+    near, far = [f"{hub} end{i}" for i in range(30)], " ".join(f"v{i}" for i in range(200))
+    pairs = [(text, hub) for text in near] + [(far, hub), (hub, hub), (near[0], near[1]), (hub, far), (far, far), ("one", "one"), ("one", "two")]
+    batch = pa.record_batch([pa.array(range(len(pairs))), pa.array(range(len(pairs))), *map(pa.array, zip(*pairs))], names=["a", "b", "a_text", "b_text"])
+    read, shingle_sets = [], jaccard.shingle_sets
+    monkeypatch.setattr(jaccard, "shingle_sets", lambda block, k: read.append(len(block)) or shingle_sets(block, k))
+    widths = SimpleNamespace(value=np.zeros(1 << jaccard.COUNTER_BITS, np.uint8))
+    stay = [i for out in jaccard._similar(5, 75, widths)(iter([batch, batch.slice(0, 0)])) for i in out["a"].to_pylist()]
+    assert [pairs[i] for i in stay] == [*((text, hub) for text in near), (hub, hub), (near[0], near[1]), (far, far), ("one", "one")]
+    assert sum(read) == 36 + 5
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
